@@ -115,7 +115,7 @@ def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.filter(matches_any(post_tokens(F.col("text")))).select("post_id", "text")
 
 
-def _phrase_sql(phrase: str) -> str:
+def phrase_sql(phrase: str) -> str:
     tests = []
     for term in phrase.split():
         if term.startswith("#"):
@@ -125,11 +125,11 @@ def _phrase_sql(phrase: str) -> str:
     return "coalesce(" + " AND ".join(tests) + ", false)"
 
 
-_TOKENS_SQL = r"regexp_extract_all(lower(text), '#?[\p{L}\p{N}_]+')"
+TOKENS_SQL = r"regexp_extract_all(lower(text), '#?[\p{L}\p{N}_]+')"
 
 KEYWORD_FILTER_SQL = f"""
-SELECT post_id, text FROM (SELECT post_id, text, {_TOKENS_SQL} AS toks FROM posts)
-WHERE {" OR ".join(_phrase_sql(p) for p in TRACKED_PHRASES)}
+SELECT post_id, text FROM (SELECT post_id, text, {TOKENS_SQL} AS toks FROM posts)
+WHERE {" OR ".join(phrase_sql(p) for p in TRACKED_PHRASES)}
 """
 
 
@@ -159,8 +159,8 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEYWORD_MATCH_COUNTS_SQL = _DEDUP_CTE + f"""
-, t AS (SELECT post_id, created_at, {_TOKENS_SQL} AS toks FROM pd),
-m AS ({" UNION ALL ".join(f"SELECT '{p}' AS phrase, post_id, created_at FROM t WHERE {_phrase_sql(p)}" for p in TRACKED_PHRASES)})
+, t AS (SELECT post_id, created_at, {TOKENS_SQL} AS toks FROM pd),
+m AS ({" UNION ALL ".join(f"SELECT '{p}' AS phrase, post_id, created_at FROM t WHERE {phrase_sql(p)}" for p in TRACKED_PHRASES)})
 SELECT phrase, date_trunc('hour', created_at) AS hour, count(DISTINCT post_id) AS n_posts
 FROM m GROUP BY 1, 2
 """
@@ -198,7 +198,7 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TAGS_CTE = f"""
-, tg AS (SELECT post_id, author_id, created_at, unnest(list_filter({_TOKENS_SQL}, lambda x: starts_with(x, '#'))) AS hashtag
+, tg AS (SELECT post_id, author_id, created_at, unnest(list_filter({TOKENS_SQL}, lambda x: starts_with(x, '#'))) AS hashtag
          FROM pd)
 """
 

@@ -18,11 +18,11 @@ from cinestream.operators.relational import with_rank
 from cinestream.plans.members import clean_members
 from cinestream.sources.tables import read_table
 
-LATEST_ORDER = (
-    F.col("rated_at").desc_nulls_last(),
-    F.col("rating").desc(),
-    F.col("source").asc(),
-)
+
+def latest_order() -> list[Column]:
+    """Preference among rows of one member and film: latest time (NULL oldest), greater
+    rating, smaller source."""
+    return [F.col("rated_at").desc_nulls_last(), F.col("rating").desc(), F.col("source").asc()]
 
 
 def film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_of(history: DataFrame) -> DataFrame:
     """Each member's most recent row per film (orphans and out-of-range values kept)."""
-    return latest_by(history, ["user_id", "film_id"], LATEST_ORDER)
+    return latest_by(history, ["user_id", "film_id"], latest_order())
 
 
 def in_scale(rating: Column) -> Column:

@@ -1,0 +1,93 @@
+"""Approximate aggregates with bounded memory.
+
+Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) or, where small sets
+must be exact, a bottom-k sketch; quantiles use Spark's
+Greenwald-Khanna summary (``percentile_approx``); both are mergeable partial aggregates, so a
+hot group costs one small sketch per map task.  Frequent items use a Misra-Gries summary: each
+partition keeps at most ``capacity`` counters while it streams its Arrow batches, and the
+partition summaries are merged by summing counters and subtracting the (capacity+1)-th largest.
+Every estimate is then at most ``N / (capacity + 1)`` below the exact count and never above it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, n long, is_total boolean"
+
+
+def _summaries(capacity: int, col: str):
+    """The per-partition summarizer.  It is self-contained (no references to this package), so
+    it is shipped to Python workers by value and needs only pandas there."""
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas
+
+        def shrink(counts):
+            if len(counts) <= capacity:
+                return counts
+            cut = counts.nlargest(capacity + 1).iloc[-1]
+            reduced = counts - cut
+            return reduced[reduced > 0]
+
+        counts = pandas.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            batch = pdf[col].value_counts(dropna=False)
+            counts = shrink(counts.add(batch, fill_value=0).astype("int64"))
+        out = pandas.DataFrame({"item": counts.index.astype(object), "n": counts.values.astype("int64")})
+        out["is_total"] = False
+        totals = pandas.DataFrame({"item": [None], "n": [total], "is_total": [True]})
+        yield pandas.concat([out, totals], ignore_index=True)
+
+    return summarize
+
+
+def frequent_items(items: DataFrame, col: str, min_share: float, capacity: int) -> DataFrame:
+    """Items whose estimated count is at least ``min_share`` of all rows: ``(item, n_est)``.
+
+    One pass over ``items``; memory per task is ``capacity`` counters plus one Arrow batch.
+    """
+    parts = items.select(col).mapInPandas(_summaries(capacity, col), SUMMARY_SCHEMA)
+    merged = parts.groupBy("item", "is_total").agg(F.sum("n").alias("n"))
+    total = merged.filter("is_total").agg(F.sum("n").alias("_total"))
+    counters = merged.filter(~F.col("is_total")).select("item", "n")
+    cut = (
+        counters.orderBy(F.col("n").desc())
+        .limit(capacity + 1)
+        .agg(F.when(F.count(F.lit(1)) > capacity, F.min("n")).otherwise(F.lit(0)).alias("_cut"))
+    )
+    return (
+        counters.crossJoin(F.broadcast(cut))
+        .crossJoin(F.broadcast(total))
+        .select("item", (F.col("n") - F.col("_cut")).alias("n_est"), "_total")
+        .filter(F.col("n_est") >= F.col("_total") * F.lit(min_share))
+        .select("item", "n_est")
+    )
+
+
+def bottom_k_distinct(df: DataFrame, keys: list[str], col: str, k: int = 2048, name: str = "n_est") -> DataFrame:
+    """Distinct count of ``col`` per group from a bottom-k (KMV) sketch of 64-bit hashes.
+
+    A group with fewer than ``k`` distinct values is counted exactly; above that the estimate
+    ``(k - 1) / u_k`` (``u_k`` the k-th smallest hash scaled to (0, 1]) has a relative standard
+    error of about ``1 / sqrt(k - 2)``.  ``dense_rank() <= k`` becomes a partial window limit
+    before the shuffle, so each task sends at most ``k`` hashes per group.
+    """
+    h = F.xxhash64(F.col(col))
+    hashed = df.filter(F.col(col).isNotNull()).select(*keys, h.alias("_h"))
+    w = Window.partitionBy(*keys).orderBy("_h")
+    smallest = hashed.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= k)
+    sketch = smallest.groupBy(*keys).agg(
+        F.count_distinct("_h").alias("_d"), F.max("_h").alias("_hk")
+    )
+    scaled = (F.col("_hk").cast("double") + F.lit(2.0**63) + F.lit(1.0)) / F.lit(2.0**64)
+    estimate = F.when(F.col("_d") < k, F.col("_d")).otherwise(
+        F.round(F.lit(float(k - 1)) / scaled).cast("bigint")
+    )
+    return sketch.select(*keys, estimate.alias(name))

@@ -1,0 +1,44 @@
+"""Approximate jobs checked against exact answers on generated data."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import functions as F
+
+from cinestream.operators.sketches import bottom_k_distinct, frequent_items
+
+
+def test_bottom_k_exact_below_k_and_close_above(spark):
+    rng = random.Random(7)
+    rows = [(1, rng.randrange(50)) for _ in range(400)] + [(2, i) for i in range(20_000)] + [(3, None)]
+    df = spark.createDataFrame(rows, "g int, v long")
+    got = {r.g: r.n_est for r in bottom_k_distinct(df, ["g"], "v", 256).collect()}
+    exact1 = len({v for g, v in rows if g == 1})
+    assert got[1] == exact1
+    assert abs(got[2] - 20_000) <= 0.25 * 20_000
+    assert got.get(3) is None
+
+
+def test_frequent_items_bounds(spark):
+    rng = random.Random(3)
+    words = ["w%d" % min(int(rng.paretovariate(1.1)), 5000) for _ in range(60_000)]
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
+    got = {r.item: r.n_est for r in frequent_items(df, "word", 0.01, 200).collect()}
+    n = len(words)
+    exact = {}
+    for w in words:
+        exact[w] = exact.get(w, 0) + 1
+    for w, c in exact.items():
+        if c >= 0.0105 * n:
+            assert w in got
+    for w, est in got.items():
+        assert exact[w] - n / 201 <= est <= exact[w]
+        assert exact[w] >= 0.01 * n
+
+
+def test_frequent_items_single_batch_exact(spark):
+    df = spark.createDataFrame([("a",)] * 5 + [("b",)] * 3 + [("c",)], "word string").coalesce(1)
+    got = {r.item: r.n_est for r in frequent_items(df, "word", 0.3, 10).collect()}
+    assert got == {"a": 5, "b": 3}
+    assert df.select(F.count("*")).first()[0] == 9

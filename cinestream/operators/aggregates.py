@@ -82,12 +82,15 @@ def dashboard_summary(
     panels = grouped.select(dimension.alias("dimension"), member.alias("member"), "n")
     if not top_dimensions:
         return panels.withColumn("rank", F.lit(None).cast("int"))
+    # A ranked dimension is one window group; every member of another dimension is a group of
+    # its own (rank 1).  One "row_number() <= n" filter then keeps all unranked members and the
+    # top n of ranked dimensions, and Spark pre-limits each group before the shuffle.
     is_top = F.col("dimension").isin(list(top_dimensions))
-    w = Window.partitionBy("dimension").orderBy(F.col("n").desc(), F.col("member").asc_nulls_last())
-    ranked = (
-        panels.filter(is_top)
-        .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= top_n_rows)
+    group = F.when(is_top, F.lit(None).cast("string")).otherwise(F.col("member"))
+    w = Window.partitionBy("dimension", group.alias("_grp")).orderBy(
+        F.col("n").desc(), F.col("member").asc_nulls_last()
+    )
+    ranked = panels.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= top_n_rows)
+    return ranked.select(
+        "dimension", "member", "n", F.when(is_top, F.col("_rn")).cast("int").alias("rank")
     )
-    rest = panels.filter(~is_top).withColumn("rank", F.lit(None).cast("int"))
-    return rest.unionByName(ranked)

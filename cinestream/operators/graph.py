@@ -93,19 +93,24 @@ def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
+    tol: float | None = None,
     max_iter: int = 200,
     check_every: int = 5,
+    rel_error: float = 0.01,
 ) -> DataFrame:
     """Stationary random-surfer probability ``(id, score)`` of a directed graph.
 
     With probability ``damping`` the surfer follows a uniformly chosen outgoing link, otherwise
     (and always from a node without links) it jumps to a uniformly chosen node.  Power
-    iteration stops when the L1 change of a round falls below ``tol``.
+    iteration stops when the L1 change of a round falls below ``tol``.  By default ``tol`` is
+    derived from ``rel_error``: the remaining L1 error is at most ``tol * d / (1 - d)``, which
+    is then below ``rel_error`` times the smallest possible score ``(1 - d) / n``.
     """
     spark = edges.sparkSession
     storage.ensure_checkpoint_dir(spark)
     n = nodes.count()
+    if tol is None:
+        tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
     links = (
         edges.join(out_deg, "src")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from cinestream.operators.graph import common_neighbour_counts, connected_components, neighbours, nodes_of, pagerank
 from cinestream.streaming import jobs
 from cinestream.streaming.sinks import read_batches, read_current, run_until_caught_up
-from cinestream.streaming.sources import POST_SCHEMA, RATING_LINE_SCHEMA, stream_source
+from cinestream.streaming.sources import POST_SCHEMA, RATING_LINE_SCHEMA
 
 EDGES = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "d"), ("d", "b"), ("e", "f"), ("g", "a"), ("h", "h"), ("c", "a")]
 
@@ -91,7 +90,6 @@ def test_capture_restarts_without_loss_or_repeats(spark):
     _write_posts(spark, landing, BATCH_1, "p1")
 
     def run():
-        src = stream_source(spark, landing, POST_SCHEMA, "parquet", glob="*.parquet")
         src = spark.readStream.schema(POST_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
         run_until_caught_up(jobs.keyword_capture(src, out, ck, trigger={"availableNow": True}))
 

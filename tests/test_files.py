@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from cinestream.sources.files import csv_export, csv_scan_infer, delimited_scan, delimited_sink, text_scan
 

@@ -7,7 +7,6 @@ import tempfile
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from cinestream.operators.graph import common_neighbour_counts, connected_components, neighbours, nodes_of, pagerank
 from cinestream.streaming import jobs

@@ -153,3 +153,20 @@ def test_landing_stream_appends_each_line_once(spark):
     bad = sorted((r.file_name, r.line_no, r.reason) for r in read_batches(spark, f"{root}/bad").collect())
     assert ok == [("f1", 1, 1, 2, 3), ("f2", 1, 1, 2, 3)]
     assert bad == [("f1", 2, "invalid:user_id"), ("f2", 2, "empty:rating")]
+
+
+def test_wall_clock_capture_labels_batches_with_save_time(spark):
+    import time
+
+    root = tempfile.mkdtemp()
+    landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/ck"
+    os.makedirs(landing)
+    _write_posts(spark, landing, BATCH_1 + BATCH_2, "p1")
+    before = int(time.time()) - 86_400
+    src = spark.readStream.schema(POST_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
+    run_until_caught_up(jobs.wall_clock_capture(src, out, ck, trigger={"availableNow": True}))
+    after = int(time.time()) + 86_400
+    labels = [d for d in os.listdir(out) if not d.startswith((".", "_"))]
+    assert labels and all(before <= int(d) <= after for d in labels)
+    texts = sorted(r.value for r in spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(out).collect())
+    assert texts == sorted(["Gran #ofertaflash hoy", "huelga del METRO", "", "mañana\r", "huelga del METRO", "", "mañana\r", "banco Central #quedadaverde"])

@@ -34,6 +34,21 @@ def raw_fields(lines: DataFrame, line_col: str = "line", names: Sequence[str] =
     return lines.filter(~is_blank_line(F.col(line_col))).select(*keep, *fields)
 
 
+def validate_rows(df: DataFrame, int_fields: Sequence[str]) -> DataFrame:
+    """Rows whose text fields ``int_fields`` are all non-empty and parse as 32-bit integers,
+    with those fields replaced by their INT values; other columns are kept."""
+    parsed = df.withColumn("_reason", reject_reason(int_fields)).filter(F.col("_reason").isNull())
+    return parsed.select(
+        *[parse_int32(F.col(c)).alias(c) if c in int_fields else F.col(c) for c in df.columns]
+    )
+
+
+def reject_rows_with_reason(df: DataFrame, int_fields: Sequence[str], reason: str = "reason") -> DataFrame:
+    """The complement of :func:`validate_rows`: failing rows as stored, with the reason of the
+    first failing field (``empty:<col>`` or ``invalid:<col>``)."""
+    return df.withColumn(reason, reject_reason(int_fields)).filter(F.col(reason).isNotNull())
+
+
 def reject_reason(names: Sequence[str] = RATING_FIELDS) -> Column:
     """``empty:<col>`` / ``invalid:<col>`` for the first failing raw field, NULL when all parse."""
     branches = None

@@ -22,7 +22,7 @@ from cinestream.operators.validation import (
     row_counts,
     valid_rows,
 )
-from cinestream.sources.files import delimited_sink, text_scan
+from cinestream.sources.files import delimited_sink, landed_lines, text_scan
 from cinestream.sources.tables import read_table
 
 OUTPUT_SCHEMA = "user_id INT, film_id INT, rating INT"
@@ -63,6 +63,13 @@ def run_ratings_load(lines: DataFrame, dst: str, quarantine: str) -> LoadReport:
     return LoadReport(read, written, read - written)
 
 
+def run_ratings_load_from_files(spark: SparkSession, src: str, dst: str, quarantine: str) -> LoadReport:
+    """The load over raw landed files: every file under ``src`` (tab-separated, ISO-8859-15) is
+    read with its file name and line numbers, then validated and written like
+    :func:`run_ratings_load`.  A missing ``src`` fails before any output is touched."""
+    return run_ratings_load(landed_lines(spark, src, "ISO-8859-15"), dst, quarantine)
+
+
 def read_rating_output(spark: SparkSession, path: str) -> DataFrame:
     """Read the load's ``;`` output back as typed rows."""
     return (

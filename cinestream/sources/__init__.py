@@ -6,6 +6,7 @@ from cinestream.sources.files import (
     delimited_scan,
     delimited_sink,
     json_scan_infer,
+    landed_lines,
     text_export,
     text_scan,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "delimited_scan",
     "delimited_sink",
     "json_scan_infer",
+    "landed_lines",
     "read_table",
     "text_export",
     "text_scan",

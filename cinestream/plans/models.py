@@ -7,14 +7,19 @@ ratings dated on or after it.
   cosine of their co-rating counts times the square root of the neighbour's relative
   popularity, keeping each film's strongest neighbours.  The neighbour table is the model; it
   is written once and every refresh of the recommendations only joins members' films with it.
-* Predictions use a regularized baseline of global mean, film bias and member bias, each bias
-  shrunk towards zero in proportion to how few ratings support it.
+* Predictions start from a regularized baseline of global mean, film bias and member bias.
+  They add a taste correction: an implicit-feedback ALS model of which films each member
+  chooses to rate, whose preference score is mapped to a rating shift by isotonic regression
+  fitted on out-of-fold scores.  They then add half of the member's remaining residual on
+  similar films (cosine of co-rating counts).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.recommendation import ALS
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,14 +137,96 @@ def with_baseline(rows: DataFrame, mu: DataFrame, film: DataFrame, user: DataFra
     )
 
 
+def _taste_model(rows: DataFrame):
+    """Implicit-feedback ALS over which films each member rated."""
+    als = ALS(
+        rank=10,
+        maxIter=10,
+        regParam=1.0,
+        implicitPrefs=True,
+        alpha=40.0,
+        userCol="user_id",
+        itemCol="film_id",
+        ratingCol="_chosen",
+        coldStartStrategy="nan",
+        seed=1,
+    )
+    return als.fit(rows.select("user_id", "film_id", F.lit(1.0).alias("_chosen")))
+
+
+def _preference(model, rows: DataFrame) -> DataFrame:
+    p = model.transform(rows)
+    score = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)).otherwise(F.col("prediction"))
+    return p.withColumn("pref", score.cast("double")).drop("prediction")
+
+
+def taste_correction(fitted: DataFrame, folds: int = 3):
+    """Fit the taste model and the isotonic map from preference to rating shift.
+
+    The map is fitted on out-of-fold preferences, so it sees scores like those of unseen
+    pairs.  Returns the full-data taste model and the isotonic model (output column ``adj``).
+    """
+    fold = F.pmod(F.xxhash64("user_id", "film_id"), F.lit(folds))
+    tagged = fitted.withColumn("_fold", fold)
+    out_of_fold = None
+    for k in range(folds):
+        part = _preference(_taste_model(tagged.filter(F.col("_fold") != k)), tagged.filter(F.col("_fold") == k))
+        out_of_fold = part if out_of_fold is None else out_of_fold.unionByName(part)
+    iso = IsotonicRegression(featuresCol="pref", labelCol="resid", predictionCol="adj").fit(
+        out_of_fold.select("pref", "resid")
+    )
+    return _taste_model(fitted), iso
+
+
+def film_cosines(train: DataFrame) -> DataFrame:
+    """``(a, b, w)``: cosine of co-rating counts for every pair of films rated by a common member."""
+    pairs = train.select("user_id", "film_id")
+    counts = pairs.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
+    co = (
+        pairs.withColumnRenamed("film_id", "a")
+        .join(pairs.withColumnRenamed("film_id", "b"), "user_id")
+        .filter(F.col("a") != F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    return (
+        co.join(counts.select(F.col("film_id").alias("a"), F.col("n").alias("na")), "a")
+        .join(counts.select(F.col("film_id").alias("b"), F.col("n").alias("nb")), "b")
+        .select("a", "b", (F.col("c") / F.sqrt(F.col("na") * F.col("nb"))).alias("w"))
+    )
+
+
+def neighbour_residual(targets: DataFrame, residuals: DataFrame, cosines: DataFrame) -> DataFrame:
+    """Per target (member, film): the member's residuals on other films, weighted by their
+    cosine with the target film and shrunk by one unit of weight."""
+    mine = residuals.select("user_id", F.col("film_id").alias("a"), F.col("r"))
+    return (
+        targets.select("user_id", F.col("film_id").alias("b"))
+        .join(mine, "user_id")
+        .filter(F.col("a") != F.col("b"))
+        .join(cosines, ["a", "b"])
+        .groupBy("user_id", F.col("b").alias("film_id"))
+        .agg((F.sum(F.col("w") * F.col("r")) / (F.sum("w") + F.lit(1.0))).alias("knn"))
+    )
+
+
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings for test pairs whose member and film both appear in training."""
+    storage.ensure_checkpoint_dir(spark)
     train, test = split_current(spark, data_dir)
     mu, film, user = baseline_biases(train)
-    scored = with_baseline(test, mu, film, user)
-    return scored.select(
+    fitted = with_baseline(train, mu, film, user).withColumn("resid", F.col("rating") - F.col("base"))
+    fitted = fitted.select("user_id", "film_id", "rating", "base", "resid").checkpoint()
+    taste, iso = taste_correction(fitted)
+    second = iso.transform(_preference(taste, fitted)).select(
+        "user_id", "film_id", (F.col("resid") - F.col("adj")).alias("r")
+    )
+    scored = iso.transform(_preference(taste, with_baseline(test, mu, film, user)))
+    knn = neighbour_residual(scored, second, film_cosines(train))
+    predicted = F.col("base") + F.col("adj") + F.lit(0.5) * F.coalesce(F.col("knn"), F.lit(0.0))
+    return scored.join(knn, ["user_id", "film_id"], "left").select(
         "user_id",
         "film_id",
         "rating",
-        F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("base"))).alias("predicted"),
+        F.least(F.lit(5.0), F.greatest(F.lit(1.0), predicted)).alias("predicted"),
     )

@@ -1,8 +1,9 @@
 """Graph jobs on an edge DataFrame, expressed as joins and aggregations.
 
-Iterative jobs (components, rank) cut their lineage every few rounds with ``checkpoint()``
-into the session's shared checkpoint folder, so a lost executor recomputes at most a few
-rounds, and they read back one number per round to decide when to stop.
+Iterative jobs (components, rank) cut their lineage every few rounds by writing their state
+to the session's shared folder (:func:`cinestream.storage.materialize`), so a lost executor
+recomputes at most a few rounds, and they read back one number per round to decide when to
+stop.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ def common_neighbour_counts(adj: DataFrame) -> DataFrame:
     Each pair is probed from its lower-degree endpoint (the *pivot*): the pivot's neighbours are
     looked up in the other endpoint's adjacency with an equi-join.  The work is the sum over
     pairs of the smaller degree, and no hub ever has all pairs of its neighbours enumerated.
-    Pairs with no common neighbour get 0.
+    Pairs with no common neighbour get 0.  The adjacency is materialized once, since it is read
+    four times.
     """
+    adj = storage.materialize(adj, "adjacency")
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
     pairs = (
         adj.filter(F.col("u") < F.col("v"))
@@ -67,8 +70,8 @@ def connected_components(adj: DataFrame, nodes: DataFrame, check_every: int = 1)
     Each round takes the smallest label among a node and its neighbours, then shortcuts through
     the label's own label, which halves long chains; it stops when no label changes.
     """
-    storage.ensure_checkpoint_dir(adj.sparkSession)
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
+    adj = storage.materialize(adj, "adjacency")
+    labels = storage.materialize(nodes.select(F.col("id"), F.col("id").alias("label")), "labels")
     while True:
         spread = adj.join(labels.withColumnRenamed("id", "u"), "u").select(
             F.col("v").alias("id"), "label"
@@ -77,7 +80,7 @@ def connected_components(adj: DataFrame, nodes: DataFrame, check_every: int = 1)
         hop = step.join(
             step.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
         ).select("id", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label"))
-        new = hop.checkpoint()
+        new = storage.materialize(hop, "labels")
         changed = (
             new.join(labels.withColumnRenamed("label", "old"), "id")
             .filter(F.col("label") != F.col("old"))
@@ -107,22 +110,18 @@ def pagerank(
     is then below ``rel_error`` times the smallest possible score ``(1 - d) / n``.
     """
     spark = edges.sparkSession
-    storage.ensure_checkpoint_dir(spark)
     n = nodes.count()
     if tol is None:
         tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    links = (
-        edges.join(out_deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w"))
-        .repartition("src")
-        .checkpoint()
+    links = storage.materialize(
+        edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w")), "links"
     )
     has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("_out"))
     base = nodes.join(has_out, "id", "left").select(
         "id", F.col("_out").isNotNull().alias("has_out")
     )
-    ranks = base.select("id", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    ranks = storage.materialize(base.select("id", "has_out", F.lit(1.0 / n).alias("score")), "ranks")
     for i in range(1, max_iter + 1):
         dangling = ranks.filter(~F.col("has_out")).agg(
             F.coalesce(F.sum("score"), F.lit(0.0)).alias("_dang")
@@ -147,7 +146,7 @@ def pagerank(
             )
         )
         if i % check_every == 0 or i == max_iter:
-            new = new.checkpoint()
+            new = storage.materialize(new, "ranks")
             delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
             ranks = new.drop("_old")
             if delta is not None and delta < tol:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinestream import storage
 from cinestream.operators.dedup import top_k_per_group
 
 
@@ -24,6 +25,8 @@ def shared_genre_pairs(films: DataFrame) -> DataFrame:
     ).filter(F.col("genre").isNotNull())
     a = tagged.select(F.col("film_id").alias("item_id"), "year", "genre")
     b = tagged.select(F.col("film_id").alias("candidate_id"), "year", "genre")
+    # Output-sensitive: each joined row is one shared genre of an output pair, so the join
+    # emits at most (distinct genres per film) rows per result row.
     return (
         a.join(b, ["year", "genre"])
         .filter(F.col("item_id") != F.col("candidate_id"))
@@ -35,10 +38,21 @@ def shared_genre_pairs(films: DataFrame) -> DataFrame:
 def co_rating_stats(ratings: DataFrame, user: str = "user_id", item: str = "film_id", value: str = "rating") -> DataFrame:
     """For every item pair ``a < b`` rated by a common user: ``common_raters``, ``dot``
     (sum of ra * rb) and the sums of squares of each side over the common users."""
-    left = ratings.select(F.col(user).alias("_u"), F.col(item).alias("a"), F.col(value).cast("double").alias("ra"))
-    right = ratings.select(F.col(user).alias("_u"), F.col(item).alias("b"), F.col(value).cast("double").alias("rb"))
+    # The (user, item, value) rows are computed once and written to the shared folder; both
+    # sides of the self-join read that copy.
+    side = storage.materialize(
+        ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).cast("double").alias("_r")),
+        "co_rating_side",
+    )
+    left, right = side.alias("l"), side.alias("r")
     return (
-        left.join(right, "_u")
+        left.join(right, F.col("l._u") == F.col("r._u"))
+        .select(
+            F.col("l._i").alias("a"),
+            F.col("l._r").alias("ra"),
+            F.col("r._i").alias("b"),
+            F.col("r._r").alias("rb"),
+        )
         .filter(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(
@@ -55,9 +69,13 @@ def cosine_pairs(stats: DataFrame, min_common: int = 10) -> DataFrame:
     kept = stats.filter(F.col("common_raters") >= min_common).select(
         "a", "b", "common_raters", (F.col("dot") / (F.sqrt("saa") * F.sqrt("sbb"))).alias("similarity")
     )
-    fwd = kept.select(F.col("a").alias("item_id"), F.col("b").alias("candidate_id"), "common_raters", "similarity")
-    back = kept.select(F.col("b").alias("item_id"), F.col("a").alias("candidate_id"), "common_raters", "similarity")
-    return fwd.unionByName(back)
+    orders = F.array(
+        F.struct(F.col("a").alias("item_id"), F.col("b").alias("candidate_id")),
+        F.struct(F.col("b").alias("item_id"), F.col("a").alias("candidate_id")),
+    )
+    return kept.select(F.explode(orders).alias("_p"), "common_raters", "similarity").select(
+        "_p.item_id", "_p.candidate_id", "common_raters", "similarity"
+    )
 
 
 def nearest_neighbours(pairs: DataFrame, k: int = 10) -> DataFrame:

@@ -212,11 +212,10 @@ def neighbour_residual(targets: DataFrame, residuals: DataFrame, cosines: DataFr
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings for test pairs whose member and film both appear in training."""
-    storage.ensure_checkpoint_dir(spark)
     train, test = split_current(spark, data_dir)
     mu, film, user = baseline_biases(train)
     fitted = with_baseline(train, mu, film, user).withColumn("resid", F.col("rating") - F.col("base"))
-    fitted = fitted.select("user_id", "film_id", "rating", "base", "resid").checkpoint()
+    fitted = storage.materialize(fitted.select("user_id", "film_id", "rating", "base", "resid"), "fitted_ratings")
     taste, iso = taste_correction(fitted)
     second = iso.transform(_preference(taste, fitted)).select(
         "user_id", "film_id", (F.col("resid") - F.col("adj")).alias("r")

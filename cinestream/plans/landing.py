@@ -116,6 +116,30 @@ def etl_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(classify_lines(rating_lines(spark, data_dir)))
 
 
+def landing_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, blank lines, valid lines and rejected lines by kind of fault
+    (an empty field or an unparsable field), to spot a bad delivery at a glance."""
+    lines = rating_lines(spark, data_dir)
+    classified = classify_lines(lines).select("file_name", "reason")
+    blanks = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("line").rlike(r"^\s*\z")).alias("n_blank"),
+    )
+    faults = classified.groupBy("file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("n_valid"),
+        F.count_if(F.col("reason").startswith("empty:")).alias("n_empty_field"),
+        F.count_if(F.col("reason").startswith("invalid:")).alias("n_invalid_field"),
+    )
+    return blanks.join(faults, "file_name", "left").select(
+        "file_name",
+        "n_lines",
+        "n_blank",
+        F.coalesce("n_valid", F.lit(0)).alias("n_valid"),
+        F.coalesce("n_empty_field", F.lit(0)).alias("n_empty_field"),
+        F.coalesce("n_invalid_field", F.lit(0)).alias("n_invalid_field"),
+    )
+
+
 def landed_ratings(lines: DataFrame) -> DataFrame:
     """Valid landed lines as history rows: field 4 as epoch seconds (NULL if it does not
     parse as a 64-bit integer) and source ``landing``."""
@@ -222,3 +246,15 @@ SELECT user_id, film_id, rating, rated_at, source FROM (
                                ORDER BY rated_at DESC NULLS LAST, prio, rating DESC, source) AS rn
   FROM allr) WHERE rn = 1
 """
+
+LANDING_FILE_QUALITY_SQL = _FIELDS_CTE + r"""
+, n AS (SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE regexp_full_match(line, '\s*')) AS n_blank
+        FROM rating_lines GROUP BY file_name),
+q AS (SELECT file_name, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+             count(*) FILTER (WHERE reason LIKE 'empty:%') AS n_empty_field,
+             count(*) FILTER (WHERE reason LIKE 'invalid:%') AS n_invalid_field
+      FROM c GROUP BY file_name)
+SELECT n.file_name, n_lines, n_blank, coalesce(n_valid, 0) AS n_valid,
+       coalesce(n_empty_field, 0) AS n_empty_field, coalesce(n_invalid_field, 0) AS n_invalid_field
+FROM n LEFT JOIN q USING (file_name)
+"""

@@ -8,10 +8,11 @@ stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestream import storage
+from cinestream.operators.dedup import top_k_per_group
 
 
 def neighbours(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -154,3 +155,113 @@ def pagerank(
         else:
             ranks = new.drop("_old")
     return ranks.select("id", "score")
+
+
+def _group_positions(members: DataFrame, group: str, item: str) -> DataFrame:
+    """``(group, item, pos)``: 1-based position of each item within its group in item order.
+
+    A range-partitioned global sort plus per-partition offsets, so a group holding a large
+    share of all items is spread over many tasks instead of one window.
+    """
+    spark = members.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = members.repartitionByRange(parts, group, item).sortWithinPartitions(group, item)
+    local = ordered.select(
+        group,
+        item,
+        F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mid"),
+    ).withColumn("_local", F.col("_mid") - F.col("_pid").cast("long") * F.lit(1 << 33))
+    local = storage.materialize(local.drop("_mid"), "group_positions")
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    ).fillna(0, ["_off"])
+    indexed = local.join(F.broadcast(offsets), "_pid").select(
+        group, item, (F.col("_off") + F.col("_local")).alias("_g")
+    )
+    first = indexed.groupBy(group).agg(F.min("_g").alias("_g0"))
+    return indexed.join(first, group).select(group, item, (F.col("_g") - F.col("_g0") + 1).alias("pos"))
+
+
+def friend_of_friend_top(adj: DataFrame, k: int = 5, hub_degree: int | None = None) -> DataFrame:
+    """For every node ``a``: up to ``k`` non-neighbours ``c`` ranked by common neighbours
+    (descending, then id ascending), as ``(account_id, rank, candidate_id, common)``.
+
+    Exact without enumerating all pairs around a hub.  Nodes of degree above ``hub_degree``
+    (default: the square root of the adjacency size) are hubs.  Paths through other nodes are
+    enumerated, at most ``hub_degree`` rows per adjacency row.  A candidate reached only
+    through hubs scores the number of hubs it shares with ``a``, which depends only on its hub
+    signature.  So for each (node, signature) pair only a prefix of that signature's members in
+    id order is read: ``k`` plus the members excluded for that node.
+    """
+    adj = storage.materialize(adj.select("u", "v"), "adjacency")
+    deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+    if hub_degree is None:
+        hub_degree = max(1, int(adj.count() ** 0.5))
+    hubs = deg.filter(F.col("d") > hub_degree).select(F.col("u").alias("v"))
+    sig = storage.materialize(
+        adj.join(hubs, "v", "left_semi")
+        .groupBy("u")
+        .agg(F.array_sort(F.collect_list("v")).alias("sig")),
+        "hub_signatures",
+    )
+    light_mid = adj.join(deg.filter(F.col("d") <= hub_degree).select("u"), "u", "left_semi")
+    wedges = (
+        light_mid.select(F.col("u").alias("x"), F.col("v").alias("a"))
+        .join(light_mid.select(F.col("u").alias("x"), F.col("v").alias("c")), "x")
+        .filter(F.col("a") != F.col("c"))
+        .groupBy("a", "c")
+        .agg(F.count(F.lit(1)).alias("light"))
+        .join(adj.select(F.col("u").alias("a"), F.col("v").alias("c")), ["a", "c"], "left_anti")
+    )
+    sig_a = sig.select(F.col("u").alias("a"), F.col("sig").alias("sa"))
+    sig_c = sig.select(F.col("u").alias("c"), F.col("sig").alias("sc"))
+    reached = storage.materialize(
+        wedges.join(sig_a, "a", "left")
+        .join(sig_c, "c", "left")
+        .select(
+            "a",
+            "c",
+            (
+                F.col("light")
+                + F.coalesce(F.size(F.array_intersect("sa", "sc")), F.lit(0))
+            ).alias("common"),
+        ),
+        "light_reached",
+    )
+    # Hub-only candidates, grouped by hub signature.
+    members = sig.select(F.col("sig"), F.col("u").alias("c"))
+    positions = _group_positions(members, "sig", "c")
+    signatures = members.select("sig").distinct()
+    pairs = (
+        sig.select(F.col("u").alias("a"), F.explode("sig").alias("h"))
+        .join(signatures.select("sig", F.explode("sig").alias("h")), "h")
+        .groupBy("a", "sig")
+        .agg(F.count(F.lit(1)).alias("common"))
+    )
+    excluded = (
+        adj.select(F.col("u").alias("a"), F.col("v").alias("e"))
+        .unionByName(reached.select("a", F.col("c").alias("e")))
+        .unionByName(deg.select(F.col("u").alias("a"), F.col("u").alias("e")))
+    )
+    ex_counts = (
+        excluded.join(sig.select(F.col("u").alias("e"), "sig"), "e")
+        .groupBy("a", "sig")
+        .agg(F.count(F.lit(1)).alias("ex"))
+    )
+    wanted = pairs.join(ex_counts, ["a", "sig"], "left").select(
+        "a", "sig", "common", F.explode(F.sequence(F.lit(1), F.lit(k) + F.coalesce("ex", F.lit(0)).cast("int"))).alias("pos")
+    )
+    hub_only = (
+        wanted.join(positions, ["sig", "pos"])
+        .join(excluded.select("a", F.col("e").alias("c")), ["a", "c"], "left_anti")
+        .select("a", "c", "common")
+    )
+    both = reached.unionByName(hub_only)
+    order = [F.col("common").desc(), F.col("c").asc()]
+    top = top_k_per_group(both, ["a"], order, k)
+    return top.select(
+        F.col("a").alias("account_id"), "rank", F.col("c").alias("candidate_id"), "common"
+    )

@@ -170,3 +170,48 @@ def test_wall_clock_capture_labels_batches_with_save_time(spark):
     assert labels and all(before <= int(d) <= after for d in labels)
     texts = sorted(r.value for r in spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(out).collect())
     assert texts == sorted(["Gran #ofertaflash hoy", "huelga del METRO", "", "mañana\r", "huelga del METRO", "", "mañana\r", "banco Central #quedadaverde"])
+
+
+def _brute_suggestions(edges, k=5):
+    nb = {}
+    for u, v in edges:
+        if u != v:
+            nb.setdefault(u, set()).add(v)
+            nb.setdefault(v, set()).add(u)
+    out = {}
+    for a in nb:
+        scores = {}
+        for x in nb[a]:
+            for c in nb[x]:
+                if c != a and c not in nb[a]:
+                    scores[c] = scores.get(c, 0) + 1
+        ranked = sorted(scores.items(), key=lambda t: (-t[1], t[0]))[:k]
+        out[a] = [(c, s) for c, s in ranked]
+    return {a: v for a, v in out.items() if v}
+
+
+def test_friend_of_friend_top_matches_brute_force_with_hubs(spark):
+    import random
+
+    from cinestream.operators.graph import friend_of_friend_top
+
+    rng = random.Random(11)
+    nodes = ["n%03d" % i for i in range(120)]
+    hubs = ["h1", "h2", "h3"]
+    edges = set()
+    for n in nodes:
+        for _ in range(rng.randint(0, 3)):
+            edges.add((n, rng.choice(nodes)))
+        for h in hubs:
+            if rng.random() < 0.4:
+                edges.add((n, h) if rng.random() < 0.5 else (h, n))
+    edges.add(("h1", "h2"))
+    edges = [e for e in edges if e[0] != e[1]]
+    expected = _brute_suggestions(edges)
+    adj = neighbours(spark.createDataFrame(edges, "src string, dst string"), "src", "dst")
+    for hub_degree in (None, 3, 10_000):
+        got = {}
+        for r in friend_of_friend_top(adj, 5, hub_degree).collect():
+            got.setdefault(r.account_id, []).append((r.rank, r.candidate_id, r.common))
+        got = {a: [(c, s) for _, c, s in sorted(v)] for a, v in got.items()}
+        assert got == expected, hub_degree

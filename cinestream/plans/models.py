@@ -9,8 +9,8 @@ ratings dated on or after it.
   is written once and every refresh of the recommendations only joins members' films with it.
 * Predictions start from a regularized baseline of global mean, film bias and member bias.
   They add a taste correction: an implicit-feedback ALS model of which films each member
-  chooses to rate, whose preference score is mapped to a rating shift by isotonic regression
-  fitted on out-of-fold scores.  They then add half of the member's remaining residual on
+  chooses to rate.  Its preference score, standardized within each member's own films, is
+  mapped to a rating shift by isotonic regression fitted on out-of-fold scores.  They then add half of the member's remaining residual on
   similar films (cosine of co-rating counts).
 """
 
@@ -160,11 +160,24 @@ def _preference(model, rows: DataFrame) -> DataFrame:
     return p.withColumn("pref", score.cast("double")).drop("prediction")
 
 
+def _preference_stats(prefs: DataFrame) -> DataFrame:
+    """Per member: mean and spread of the preference scores of the films they rated."""
+    return prefs.groupBy("user_id").agg(F.avg("pref").alias("_pm"), F.stddev("pref").alias("_ps"))
+
+
+def _standardize(prefs: DataFrame, stats: DataFrame) -> DataFrame:
+    """Preference relative to the member's own films: ``z = (pref - mean) / spread``."""
+    spread = F.coalesce(F.when(F.col("_ps") > 0, F.col("_ps")), F.lit(1.0))
+    z = (F.col("pref") - F.coalesce(F.col("_pm"), F.lit(0.0))) / spread
+    return prefs.join(stats, "user_id", "left").withColumn("z", F.coalesce(z, F.lit(0.0))).drop("_pm", "_ps")
+
+
 def taste_correction(fitted: DataFrame, folds: int = 3):
-    """Fit the taste model and the isotonic map from preference to rating shift.
+    """Fit the taste model and the isotonic map from standardized preference to rating shift.
 
     The map is fitted on out-of-fold preferences, so it sees scores like those of unseen
-    pairs.  Returns the full-data taste model and the isotonic model (output column ``adj``).
+    pairs.  Returns the full-data taste model, its per-member preference statistics and the
+    isotonic model (output column ``adj``).
     """
     fold = F.pmod(F.xxhash64("user_id", "film_id"), F.lit(folds))
     tagged = fitted.withColumn("_fold", fold)
@@ -172,10 +185,14 @@ def taste_correction(fitted: DataFrame, folds: int = 3):
     for k in range(folds):
         part = _preference(_taste_model(tagged.filter(F.col("_fold") != k)), tagged.filter(F.col("_fold") == k))
         out_of_fold = part if out_of_fold is None else out_of_fold.unionByName(part)
-    iso = IsotonicRegression(featuresCol="pref", labelCol="resid", predictionCol="adj").fit(
-        out_of_fold.select("pref", "resid")
+    out_of_fold = storage.materialize(out_of_fold.select("user_id", "film_id", "resid", "pref"), "out_of_fold")
+    standardized = _standardize(out_of_fold, _preference_stats(out_of_fold))
+    iso = IsotonicRegression(featuresCol="z", labelCol="resid", predictionCol="adj").fit(
+        standardized.select("z", "resid")
     )
-    return _taste_model(fitted), iso
+    taste = _taste_model(fitted)
+    stats = storage.materialize(_preference_stats(_preference(taste, fitted)), "preference_stats")
+    return taste, stats, iso
 
 
 def film_cosines(train: DataFrame) -> DataFrame:
@@ -216,11 +233,13 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     mu, film, user = baseline_biases(train)
     fitted = with_baseline(train, mu, film, user).withColumn("resid", F.col("rating") - F.col("base"))
     fitted = storage.materialize(fitted.select("user_id", "film_id", "rating", "base", "resid"), "fitted_ratings")
-    taste, iso = taste_correction(fitted)
-    second = iso.transform(_preference(taste, fitted)).select(
-        "user_id", "film_id", (F.col("resid") - F.col("adj")).alias("r")
-    )
-    scored = iso.transform(_preference(taste, with_baseline(test, mu, film, user)))
+    taste, stats, iso = taste_correction(fitted)
+
+    def adjusted(rows: DataFrame) -> DataFrame:
+        return iso.transform(_standardize(_preference(taste, rows), stats))
+
+    second = adjusted(fitted).select("user_id", "film_id", (F.col("resid") - F.col("adj")).alias("r"))
+    scored = adjusted(with_baseline(test, mu, film, user))
     knn = neighbour_residual(scored, second, film_cosines(train))
     predicted = F.col("base") + F.col("adj") + F.lit(0.5) * F.coalesce(F.col("knn"), F.lit(0.0))
     return scored.join(knn, ["user_id", "film_id"], "left").select(

@@ -34,11 +34,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/cinestream/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    shared_root(spark)
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once, write it as parquet in a new shared folder and read it back.
 

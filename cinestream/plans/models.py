@@ -1,6 +1,6 @@
 """Learned models of members and films: top-10 recommendations and rating prediction.
 
-Both train on current ratings (1 to 5) dated before a cut-off and are judged on the current
+Both train on current ratings (1 to 5) dated before a cut-off and are evaluated on the current
 ratings dated on or after it.
 
 * Recommendations use item-to-item neighbours: films rated by the same members, scored by the

@@ -29,7 +29,7 @@ def test_recommendations_beat_popularity(spark, sf_dir):
         .join(active, "user_id", "left_semi")
         .select("user_id", "film_id")
     )
-    judged = good.select("user_id").distinct().count()
+    evaluated = good.select("user_id").distinct().count()
     popularity = train.join(catalogue, "film_id", "left_semi").groupBy("film_id").agg(F.count("*").alias("pop"))
     w = Window.partitionBy("user_id").orderBy(F.desc("pop"), "film_id")
     baseline = (
@@ -40,7 +40,7 @@ def test_recommendations_beat_popularity(spark, sf_dir):
     )
 
     def hit_rate(df):
-        return df.join(good, ["user_id", "film_id"]).select("user_id").distinct().count() / judged
+        return df.join(good, ["user_id", "film_id"]).select("user_id").distinct().count() / evaluated
 
     assert hit_rate(recs) >= 1.05 * hit_rate(baseline)
 

@@ -15,6 +15,22 @@ from cinestream import storage
 from cinestream.operators.dedup import top_k_per_group
 
 
+ROWS_PER_PARTITION = 500_000
+
+
+def _copartitioned(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` written once to the shared folder, then hash-partitioned by ``key`` and cached.
+
+    Iterative rounds join it on ``key`` without shuffling it again.  The partition count
+    follows its size (about ``ROWS_PER_PARTITION`` rows each, at most the session's shuffle
+    partitions); the parquet copy underneath is the lineage cut.
+    """
+    stored = storage.materialize(df, name)
+    cap = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(cap, -(-stored.count() // ROWS_PER_PARTITION)))
+    return stored.repartition(parts, key).sortWithinPartitions(key).persist()
+
+
 def neighbours(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Undirected adjacency ``(u, v)``: both orientations of every link, each pair once."""
     fwd = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
@@ -71,7 +87,7 @@ def connected_components(adj: DataFrame, nodes: DataFrame, check_every: int = 1)
     Each round takes the smallest label among a node and its neighbours, then shortcuts through
     the label's own label, which halves long chains; it stops when no label changes.
     """
-    adj = storage.materialize(adj, "adjacency")
+    adj = _copartitioned(adj, "u", "adjacency")
     labels = storage.materialize(nodes.select(F.col("id"), F.col("id").alias("label")), "labels")
     while True:
         spread = adj.join(labels.withColumnRenamed("id", "u"), "u").select(
@@ -90,6 +106,7 @@ def connected_components(adj: DataFrame, nodes: DataFrame, check_every: int = 1)
         )
         labels = new
         if changed == 0:
+            adj.unpersist()
             return labels.withColumnRenamed("label", "component")
 
 
@@ -115,8 +132,8 @@ def pagerank(
     if tol is None:
         tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    links = storage.materialize(
-        edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w")), "links"
+    links = _copartitioned(
+        edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w")), "src", "links"
     )
     has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("_out"))
     base = nodes.join(has_out, "id", "left").select(
@@ -154,7 +171,9 @@ def pagerank(
                 break
         else:
             ranks = new.drop("_old")
-    return ranks.select("id", "score")
+    result = storage.materialize(ranks.select("id", "score"), "ranks")
+    links.unpersist()
+    return result
 
 
 def _group_positions(members: DataFrame, group: str, item: str) -> DataFrame:

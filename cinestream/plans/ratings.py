@@ -249,15 +249,25 @@ WHERE m.user_id IS NULL OR f.film_id IS NULL
 
 
 def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC calendar month of ``rated_at`` (NULL its own month): rows, raters, films."""
-    return (
-        film_ratings(spark, data_dir)
-        .groupBy(utc_month(F.col("rated_at")).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.count_distinct("film_id").alias("n_films"),
-        )
+    """Per UTC calendar month of ``rated_at`` (NULL its own month): rows, raters, films.
+
+    Two two-level aggregates (month and member, month and film) instead of distinct counts,
+    each pre-aggregated map-side, then joined on the handful of months.
+    """
+    history = film_ratings(spark, data_dir).select(
+        utc_month(F.col("rated_at")).alias("month"), "user_id", "film_id"
+    )
+    per_user = (
+        history.groupBy("month", "user_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("month")
+        .agg(F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"))
+    )
+    per_film = (
+        history.select("month", "film_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("n_films"))
+    )
+    return per_user.join(per_film, per_user["month"].eqNullSafe(per_film["month"])).select(
+        per_user["month"], "n_rows", "n_users", "n_films"
     )
 
 

@@ -1,8 +1,8 @@
 """Graph jobs on an edge DataFrame, expressed as joins and aggregations.
 
-Iterative jobs (components, rank) cut their lineage every few rounds by writing their state
-to the session's shared folder (:func:`cinestream.storage.materialize`), so a lost executor
-recomputes at most a few rounds, and they read back one number per round to decide when to
+Iterative jobs (components, rank) write their state to the session's shared folder in every
+round (:class:`cinestream.storage.RollingState`), so plans stay the same size and a lost
+executor recomputes at most one round.  They read back one row per round to decide when to
 stop.
 """
 
@@ -15,22 +15,6 @@ from cinestream import storage
 from cinestream.operators.dedup import top_k_per_group
 
 
-ROWS_PER_PARTITION = 500_000
-
-
-def _copartitioned(df: DataFrame, key: str, name: str) -> DataFrame:
-    """``df`` written once to the shared folder, then hash-partitioned by ``key`` and cached.
-
-    Iterative rounds join it on ``key`` without shuffling it again.  The partition count
-    follows its size (about ``ROWS_PER_PARTITION`` rows each, at most the session's shuffle
-    partitions); the parquet copy underneath is the lineage cut.
-    """
-    stored = storage.materialize(df, name)
-    cap = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(cap, -(-stored.count() // ROWS_PER_PARTITION)))
-    return stored.repartition(parts, key).sortWithinPartitions(key).persist()
-
-
 def neighbours(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Undirected adjacency ``(u, v)``: both orientations of every link, each pair once."""
     fwd = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
@@ -81,33 +65,49 @@ def common_neighbour_counts(adj: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(adj: DataFrame, nodes: DataFrame, check_every: int = 1) -> DataFrame:
+def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(id, component)`` where component is the smallest id of the node's connected component.
 
-    Each round takes the smallest label among a node and its neighbours, then shortcuts through
-    the label's own label, which halves long chains; it stops when no label changes.
+    Alternates two rewirings of the links that keep components as they are: every node links
+    its larger neighbours, then its smaller ones, to the smallest node it knows.  Each link
+    joins one minimum per node, so a node with very many links is pre-aggregated on the way
+    and its join partition can be split.  The rewiring ends when every component is a star
+    around its smallest id, after a number of rounds that grows with the logarithm of its size.
     """
-    adj = _copartitioned(adj, "u", "adjacency")
-    labels = storage.materialize(nodes.select(F.col("id"), F.col("id").alias("label")), "labels")
+    state = storage.RollingState("links")
+    smaller = F.least("u", "v")
+    larger = F.greatest("u", "v")
+    links = state.store(
+        adj.filter(F.col("u") != F.col("v")).select(larger.alias("u"), smaller.alias("v")).distinct()
+    )
+    seen = None
     while True:
-        spread = adj.join(labels.withColumnRenamed("id", "u"), "u").select(
-            F.col("v").alias("id"), "label"
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        outward = (
+            both.join(least, "u")
+            .filter(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .distinct()
         )
-        step = spread.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        hop = step.join(
-            step.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("id", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label"))
-        new = storage.materialize(hop, "labels")
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        links = state.store(outward)
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        inward = links.join(least, "u").filter(F.col("v") != F.col("m"))
+        links = state.store(
+            inward.select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(least.select("u", F.col("m").alias("v")))
+            .distinct()
         )
-        labels = new
-        if changed == 0:
-            adj.unpersist()
-            return labels.withColumnRenamed("label", "component")
+        now = links.agg(
+            F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        ).first()
+        if now == seen:
+            break
+        seen = now
+    roots = links.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    return nodes.select("id").join(roots, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
 
 
 def pagerank(
@@ -115,8 +115,6 @@ def pagerank(
     nodes: DataFrame,
     damping: float = 0.85,
     tol: float | None = None,
-    max_iter: int = 200,
-    check_every: int = 5,
     rel_error: float = 0.01,
 ) -> DataFrame:
     """Stationary random-surfer probability ``(id, score)`` of a directed graph.
@@ -125,55 +123,48 @@ def pagerank(
     (and always from a node without links) it jumps to a uniformly chosen node.  Power
     iteration stops when the L1 change of a round falls below ``tol``.  By default ``tol`` is
     derived from ``rel_error``: the remaining L1 error is at most ``tol * d / (1 - d)``, which
-    is then below ``rel_error`` times the smallest possible score ``(1 - d) / n``.
+    is then below ``rel_error`` times the smallest possible score ``(1 - d) / n``.  Every round
+    shrinks the change at least by the factor ``damping``, so the iteration always ends.
     """
-    spark = edges.sparkSession
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1, or the scores need not converge")
     n = nodes.count()
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("score"))
     if tol is None:
-        tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
+        tol = rel_error * (1.0 - damping) ** 2 / (max(damping, 1e-9) * n)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    links = _copartitioned(
-        edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w")), "src", "links"
+    links = storage.materialize(
+        edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w")), "links"
     )
     has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("_out"))
-    base = nodes.join(has_out, "id", "left").select(
-        "id", F.col("_out").isNotNull().alias("has_out")
-    )
-    ranks = storage.materialize(base.select("id", "has_out", F.lit(1.0 / n).alias("score")), "ranks")
-    for i in range(1, max_iter + 1):
-        dangling = ranks.filter(~F.col("has_out")).agg(
-            F.coalesce(F.sum("score"), F.lit(0.0)).alias("_dang")
+    state = storage.RollingState("ranks")
+    ranks = state.store(
+        nodes.join(has_out, "id", "left").select(
+            "id", F.col("_out").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("score")
         )
+    )
+    dangling = 1.0 - ranks.filter("has_out").count() / n
+    while True:
         flow = (
             links.join(ranks.select(F.col("id").alias("src"), "score"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("score") * F.col("w")).alias("_in"))
         )
-        new = (
-            ranks.select("id", "has_out", F.col("score").alias("_old"))
-            .join(flow.withColumnRenamed("dst", "id"), "id", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
+        jump = (1.0 - damping) / n + damping * dangling / n
+        ranks = state.store(
+            ranks.join(flow.withColumnRenamed("dst", "id"), "id", "left").select(
                 "id",
                 "has_out",
-                "_old",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_dang") / F.lit(n))
-                ).alias("score"),
+                (F.lit(jump) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
+                F.abs(F.lit(jump) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)) - F.col("score")).alias("change"),
             )
         )
-        if i % check_every == 0 or i == max_iter:
-            new = storage.materialize(new, "ranks")
-            delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-            ranks = new.drop("_old")
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new.drop("_old")
-    result = storage.materialize(ranks.select("id", "score"), "ranks")
-    links.unpersist()
-    return result
+        change, dangling = ranks.agg(
+            F.sum("change"), F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))
+        ).first()
+        if change < tol:
+            return ranks.select("id", "score")
 
 
 def _group_positions(members: DataFrame, group: str, item: str) -> DataFrame:

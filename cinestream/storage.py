@@ -43,3 +43,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class RollingState:
+    """One intermediate table of an iterative job: each stored version replaces the last.
+
+    A version is removed once the next one is complete, so a long run keeps one copy on the
+    shared storage, and the plan of every round starts from a plain parquet scan.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+        self.path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        path = run_dir(spark, self.name)
+        df.write.parquet(path)
+        if self.path:
+            old = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        self.path = path
+        return spark.read.parquet(path)

@@ -146,7 +146,7 @@ def with_counts(docs: DataFrame, names: dict[str, str] | None = None) -> DataFra
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_distinct_words": F.size(F.array_distinct(word)),
         "n_upper": left_over(r"\P{Lu}+"),
-        "n_marks": left_over(r"[\p{L}\p{M}\p{N}\s]+"),
+        "n_marks": left_over(r"[^!-/:-@\[-`{-~]+"),
         "n_lines": F.size(lines),
     }
     # Columns of a generator are computed once, however many rules read them.

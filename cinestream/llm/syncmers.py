@@ -10,54 +10,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinestream.llm.common import spare_names
+from cinestream.llm.common import spare_names, words
 
 K = 3
 SIZE = 64
 
-#: Words, but single letters in scripts that put no blanks between words.
-TOKEN = (
-    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
-    r"|[^\x20\x09-\x0D\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]+"
-)
+#: Letters of scripts that put no blanks between words; each counts as a word.
+UNSPACED = "([\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff])"
 
 
 def with_anchors(docs: DataFrame, text: str = "text", name: str = "anchors") -> DataFrame:
-    """``docs`` with ``name``: the closed syncmers of ``text`` as structs (hash, place).
+    """``docs`` with ``name``: one entry per run of ``K`` words of ``text``, by its first word.
 
-    ``place`` counts words from 0, so anchors that two texts share also show where the shared
-    passage stands in each.  A text of one to ``K`` - 1 words is a single anchor; NULL, empty
-    and blank texts have none.
+    The entry is the run's hash if the run is a closed syncmer, else NULL.  Its index is the
+    place in words, so anchors that two texts share also show where the shared passage stands
+    in each.  A text of one to ``K`` - 1 words is a single anchor; NULL, empty and blank texts
+    have none.
     """
-    tokens, inner = spare_names(docs, "tokens", "inner")
-    staged = docs.withColumn(
-        tokens, F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TOKEN), F.lit(0))
-    ).withColumn(inner, F.transform(tokens, lambda t: F.xxhash64(t)))
-    size = F.size(tokens)
+    (inner,) = spare_names(docs, "inner")
+    spaced = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), UNSPACED, " $1 ")
+    staged = docs.withColumn(inner, F.transform(words(spaced), lambda w: F.xxhash64(w)))
+    size = F.size(inner)
     # The middle word must not be the only smallest of the three.
-    edges = F.zip_with(
-        F.slice(inner, F.lit(1), F.greatest(size - 2, F.lit(0))),
-        F.slice(inner, F.lit(3), F.greatest(size - 2, F.lit(0))),
-        lambda a, b: F.struct(a.alias("a"), b.alias("b")),
+    runs = F.transform(
+        F.slice(inner, F.lit(1), F.greatest(size - (K - 1), F.lit(0))),
+        lambda first, i: F.when(
+            F.least(first, F.get(inner, i + 2)) <= F.get(inner, i + 1),
+            F.xxhash64(first, F.get(inner, i + 1), F.get(inner, i + 2)),
+        ),
     )
-    runs = F.zip_with(
-        edges,
-        F.slice(inner, F.lit(2), F.greatest(size - 2, F.lit(0))),
-        lambda e, m: F.when(F.least(e.a, e.b) <= m, F.xxhash64(e.a, m, e.b)),
-    )
-    placed = F.filter(
-        F.transform(runs, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))),
-        lambda r: r.hash.isNotNull(),
-    )
-    whole = F.array(F.struct(F.xxhash64(inner).alias("hash"), F.lit(0).alias("place")))
-    return staged.withColumn(
-        name, F.when(size >= K, placed).when(size > 0, whole).otherwise(F.slice(placed, 1, 0))
-    ).drop(tokens, inner)
+    short = F.transform(F.slice(inner, 1, 1), lambda _: F.xxhash64(inner))
+    return staged.withColumn(name, F.when(size >= K, runs).otherwise(short)).drop(inner)
 
 
 def fingerprint(anchors: Column, size: int = SIZE) -> Column:
     """The ``size`` smallest distinct anchor hashes, as a sorted array of bounded length."""
-    return F.slice(F.array_sort(F.array_distinct(F.transform(anchors, lambda a: a.hash))), 1, size)
+    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors))), 1, size)
 
 
 def as_text(prints: Column) -> Column:
@@ -71,6 +59,6 @@ def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
     Among the smallest hashes of both together, the share found in both: an unbiased sample of
     their union.  Two texts without anchors are alike.
     """
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, size)
+    both = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
     common = F.size(F.array_intersect(F.array_intersect(both, a), b))
     return F.coalesce(F.try_divide(common, F.size(both)), F.lit(1.0))

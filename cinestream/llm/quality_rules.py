@@ -204,10 +204,13 @@ def learn_rules(
         ).collect()
         if len(found) < 2:
             return []
-        thresholds = {n: sorted({v for row in found for v in row[n] or []}) for n in features}
+        seen = {n: sorted({v for row in found for v in row[n] or []}) for n in features}
+        # Halfway between seen values, so that a rule leaves room on both sides.
+        halfway = {n: [(a + b) / 2 for a, b in zip(v, v[1:])] for n, v in seen.items()}
+        thresholds = {n: at for n, at in halfway.items() if at}
         rules: list[Rule] = []
         left = F.lit(True)
-        while len(rules) < max_rules:
+        while thresholds and len(rules) < max_rules:
             rule = _grow(values.filter(left), x, thresholds, max_conditions, min_precision, min_support)
             if rule is None:
                 break
@@ -222,15 +225,13 @@ def _histogram(
     rows: DataFrame, x: dict[str, Column], thresholds: dict[str, list[float]]
 ) -> dict[tuple, int]:
     """Rows by (feature, thresholds below the value, held out, bad)."""
+    def below(value: Column, at: list[float]) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, at)), lambda threshold: threshold < value))
+
     cells = F.explode(
         F.array(
             *(
-                F.struct(
-                    F.lit(name).alias("feature"),
-                    F.size(
-                        F.filter(F.array(*map(F.lit, at)), lambda t, v=x[name]: v > t)
-                    ).alias("above"),
-                )
+                F.struct(F.lit(name).alias("feature"), below(x[name], at).alias("above"))
                 for name, at in thresholds.items()
             )
         )

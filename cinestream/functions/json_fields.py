@@ -15,8 +15,9 @@ FRIEND_SCHEMA = "_id STRING, friends ARRAY<STRING>, exported STRING"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is a JSON object (not cut short, not another kind of JSON value)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text is one JSON object: not cut short, no other value, nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def json_integer(col: Column) -> Column:

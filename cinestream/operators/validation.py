@@ -90,7 +90,10 @@ def row_counts(classified: DataFrame) -> DataFrame:
 
 
 def epoch_timestamp(epoch_text: Column) -> Column:
-    """A field of epoch seconds as a timestamp when it parses as a 64-bit integer, else NULL."""
+    """A field of epoch seconds as a timestamp when it parses as a 64-bit integer, else NULL.
+
+    Also NULL beyond what the microseconds of a timestamp can count, about 292,000 years.
+    """
     secs = parse_int64(epoch_text)
-    in_range = secs.between(-62_135_596_800, 253_402_300_799)
+    in_range = secs.between(-9_223_372_036_854, 9_223_372_036_854)
     return F.when(in_range, F.timestamp_seconds(secs))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cinestream.functions.keywords import hashtags, post_tokens
 from cinestream.functions.parsing import truncate_ts
-from cinestream.operators.sketches import bottom_k_distinct, frequent_items
 from cinestream.plans.posts import posts, tokenize_words
 from cinestream.plans.ratings import current_ratings, film_ratings
 
@@ -18,10 +17,14 @@ DISTINCT_RSD = 0.01
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per film (every film that has a rating row).
 
-    A bottom-k sketch of 2,048 hashes: exact for films with fewer raters, about 2% relative
-    error above.
+    A HyperLogLog sketch of 4,096 registers per film, merged from partial sketches: about 1.6%
+    standard error, and exact for films with few raters.
     """
-    return bottom_k_distinct(film_ratings(spark, data_dir), ["film_id"], "user_id", 2048, "raters_est")
+    return (
+        film_ratings(spark, data_dir)
+        .groupBy("film_id")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 12)).alias("raters_est"))
+    )
 
 
 def approx_film_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +56,15 @@ def approx_hourly_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words making up at least about half a percent of all words, with estimated counts.
 
-    A Misra-Gries summary of 4,000 counters underestimates by at most 0.025% of all words, so
+    A frequent-items sketch of 10,000 counters is off by a small part of 0.05% of all words, so
     reporting estimates of at least 0.45% returns every word at 0.5% or more and none under
-    0.45%.
+    0.4%.  At most 222 words can reach 0.45%, so asking for 300 leaves none out.
     """
-    words = tokenize_words(spark, data_dir)
-    return frequent_items(words, "word", 0.0045, 4000).select(
-        F.col("item").alias("word"), "n_est"
+    found = tokenize_words(spark, data_dir).agg(
+        F.expr("approx_top_k(word, 300, 10000)").alias("top"), F.count("word").alias("n")
+    )
+    return (
+        found.select("n", F.inline("top"))
+        .filter(F.col("count") >= 0.0045 * F.col("n"))
+        .select(F.col("item").alias("word"), F.col("count").alias("n_est"))
     )

@@ -7,6 +7,7 @@ over the lines (no shuffle); the row counts come from an ``Observation`` on the
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,9 @@ from cinestream.sources.tables import read_table
 OUTPUT_SCHEMA = "user_id INT, film_id INT, rating INT"
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class LoadReport:
     rows_read: int
@@ -47,20 +51,22 @@ def run_ratings_load(lines: DataFrame, dst: str, quarantine: str) -> LoadReport:
     ``lines`` is resolved before anything is written, so a missing input fails the job without
     touching earlier output.
     """
-    classified = classify_lines(lines)
     obs = Observation("ratings_load")
-    observed = classified.observe(
+    observed = classify_lines(lines).observe(
         obs,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reason").isNull()).alias("rows_written"),
     )
-    delimited_sink(valid_rows(observed).select("user_id", "film_id", "rating"), dst, sep=";")
-    reject_rows(classified).select("file_name", "line_no", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine)
+    # Lines are parsed once; both outputs are written from the classified copy.
+    classified = storage.materialize(observed, "classified_lines")
+    delimited_sink(valid_rows(classified).select("user_id", "film_id", "rating"), dst, sep=";")
+    rejected = reject_rows(classified).select("file_name", "line_no", "line", "reason")
+    storage.replace(lines.sparkSession, quarantine, rejected.write.parquet)
     got = obs.get
     read, written = int(got["rows_read"]), int(got["rows_written"])
-    return LoadReport(read, written, read - written)
+    report = LoadReport(read, written, read - written)
+    log.info("ratings load: %d lines read, %d written, %d rejected", read, written, read - written)
+    return report
 
 
 def run_ratings_load_from_files(spark: SparkSession, src: str, dst: str, quarantine: str) -> LoadReport:
@@ -170,8 +176,12 @@ def merge_latest(history: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def run_ratings_upsert(history: DataFrame, lines: DataFrame, dst: str) -> None:
-    """Merge the valid landed lines into ``history`` and write the whole table to ``dst``."""
-    merge_latest(history, landed_ratings(lines)).write.mode("overwrite").parquet(dst)
+    """Merge the valid landed lines into ``history`` and replace ``dst`` by the whole table.
+
+    ``dst`` may hold ``history`` itself: it changes only once the merged table is complete.
+    """
+    merged = merge_latest(history, landed_ratings(lines))
+    storage.replace(history.sparkSession, dst, merged.write.parquet)
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,24 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, then put it in the place of ``path``.
+
+    Until the new version is complete nothing at ``path`` changes, so a failed write leaves
+    the earlier version whole, and the new one may be computed from it.  The earlier version
+    stays beside it as ``<path>.replaced-<id>`` for its owner to remove.
+    """
+    run = uuid.uuid4().hex
+    new, old = f"{path}.new-{run}", f"{path}.replaced-{run}"
+    write(new)
+    new, old, current = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (new, old, path))
+    files = current.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(current) and not files.rename(current, old):
+        raise OSError(f"the earlier version at {path} could not be set aside")
+    if not files.rename(new, current):
+        raise OSError(f"the new version of {path} is complete but could not be put in place")
+
+
 class RollingState:
     """One intermediate table of an iterative job: each stored version replaces the last.
 

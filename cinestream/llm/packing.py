@@ -57,29 +57,34 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def id_type(tokenizer: str) -> str:
+    """The narrowest little-endian integer type that holds every id of the vocabulary."""
+    return "<u2" if encoder(tokenizer).n_vocab <= 1 << 16 else "<u4"
+
+
 def tokenised(docs: DataFrame, tokenizer: str, end: int = END) -> DataFrame:
-    """(doc_id, ids, signature) of every row: 32-bit little-endian ids with ``end`` after them.
+    """(doc_id, ids, signature) of every row: ids of type ``id_type`` with ``end`` after them.
 
     A NULL or empty text has the end id alone.  The signature is the same for texts that share
     their rarer tokens.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_text = encoder(tokenizer).encode_ordinary
+        encode_text, kind = encoder(tokenizer).encode_ordinary, id_type(tokenizer)
         for batch in batches:
             ids, signatures = [], []
             for text in batch["text"]:
                 found = np.array([*encode_text(text or ""), end], dtype="<u4")
                 rare = found[found >= RARE_FROM]
                 mixed = (rare if len(rare) else found) * np.uint32(2654435761)
-                ids.append(found.tobytes())
+                ids.append(found.astype(kind).tobytes())
                 signatures.append(int(mixed.min()))
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids, "signature": signatures})
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, signature long")
 
 
-def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, float]:
+def document_frequencies(tokens: DataFrame, kind: str) -> tuple[np.ndarray, int, float]:
     """Documents per token id, number of documents and their mean length, over all of ``tokens``.
 
     Each task adds up its own counts first, so the result has one number per vocabulary entry.
@@ -88,13 +93,13 @@ def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, float]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, docs, size = np.zeros(0, dtype=np.int64), 0, 0
         for batch in batches:
-            unique = [np.unique(np.frombuffer(i, "<u4")) for i in batch["ids"]]
+            unique = [np.unique(np.frombuffer(i, kind)) for i in batch["ids"]]
             if unique:
                 new = np.bincount(np.concatenate(unique), minlength=len(found))
                 new[: len(found)] += found
                 found = new
             docs += len(batch)
-            size += int(batch["ids"].str.len().sum()) // 4
+            size += int(batch["ids"].str.len().sum()) // np.dtype(kind).itemsize
         terms = np.flatnonzero(found)
         yield pd.DataFrame({"term": [-2, -1, *terms], "n": [size, docs, *found[terms]]})
 
@@ -169,27 +174,28 @@ def related_order(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, w
                 break
 
 
-def pack(tokens: DataFrame, window: int = WINDOW, shard_docs: int = SHARD_DOCS) -> DataFrame:
+def pack(tokens: DataFrame, kind: str, window: int = WINDOW, shard_docs: int = SHARD_DOCS) -> DataFrame:
     """Pieces of ``tokens`` laid into sequences of at most ``window`` ids; see ``PIECES``.
 
+    ``kind`` is the type of the ids in ``tokens``; those of the pieces are 32-bit little-endian.
     Every id lies in exactly one piece.  Term statistics cover the whole table.  A task works
     through its range of signatures one shard at a time, so its memory does not depend on how
     many documents share a signature, and it leaves at most one sequence short.
     """
-    frequencies, n_docs, mean_length = document_frequencies(tokens)
+    frequencies, n_docs, mean_length = document_frequencies(tokens, kind)
     idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
 
     def laid(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence, offset = TaskContext.get().partitionId() << 32, 0
         for shard in _shards(batches, shard_docs):
-            docs = [np.frombuffer(i, "<u4") for i in shard["ids"]]
+            docs = [np.frombuffer(i, kind) for i in shard["ids"]]
             names = shard["doc_id"].array
             rows = []
             for at in related_order(docs, idf, mean_length, window, offset):
                 start, size = 0, len(docs[at])
                 while start < size:
                     length = min(window - offset, size - start)
-                    ids = docs[at][start : start + length].tobytes()
+                    ids = docs[at][start : start + length].astype("<u4").tobytes()
                     rows.append((names[at], start, length, ids, size, sequence, offset))
                     start, offset = start + length, offset + length
                     if offset == window:
@@ -224,7 +230,8 @@ def default_tokenizer() -> str:
 
 def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Tokenise ``docs`` once, store the ids and pack them."""
-    return pack(storage.materialize(tokenised(docs, tokenizer or default_tokenizer()), "tokens"))
+    tokenizer = tokenizer or default_tokenizer()
+    return pack(storage.materialize(tokenised(docs, tokenizer), "tokens"), id_type(tokenizer))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,11 +47,13 @@ def repeated_runs(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS) -> DataFr
         "units",
     )
     at = F.struct("doc_id", "body", "place")
-    firsts = (
+    # Stored, so that the join can split the rows of a very common unit over many tasks.
+    firsts = storage.materialize(
         hashed.groupBy("h1", "h2")
         .agg(F.min(at).alias("first"), F.max(at).alias("last"))
         .filter(~F.col("first").eqNullSafe(F.col("last")))
-        .drop("last")
+        .drop("last"),
+        "first_units",
     )
     later = (
         hashed.join(firsts, ["h1", "h2"])

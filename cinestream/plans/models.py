@@ -20,7 +20,7 @@ import datetime as dt
 
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestream import storage
@@ -78,7 +78,8 @@ def recommend(model: DataFrame, train: DataFrame, catalogue: DataFrame, n: int =
     """Top ``n`` unseen catalogue films per member with enough training ratings.
 
     A film's score is the summed neighbour weight from the member's training films; films the
-    member already rated and films outside the catalogue are excluded.
+    member already rated and films outside the catalogue are excluded.  A member with fewer
+    than ``n`` such films also gets the most-rated unseen ones, with score 0.
     """
     seen = train.select("user_id", "film_id")
     active = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).filter(
@@ -93,16 +94,63 @@ def recommend(model: DataFrame, train: DataFrame, catalogue: DataFrame, n: int =
         .join(catalogue.select("film_id"), "film_id", "left_semi")
     )
     order = [F.col("score").desc(), F.col("film_id").asc()]
-    return top_k_per_group(scores, ["user_id"], order, n).select("user_id", "rank", "film_id", "score")
+    top = top_k_per_group(scores, ["user_id"], order, n).select("user_id", "rank", "film_id", "score")
+    return _completed(storage.materialize(top, "recommendations"), active, seen, catalogue, n)
+
+
+def _completed(top: DataFrame, active: DataFrame, seen: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
+    """``top`` with every list of an ``active`` member filled up to ``n`` by popular films."""
+    lengths = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("_have"))
+    # Of this many popular films, at least as many as are missing are neither seen nor listed.
+    short = (
+        active.join(lengths, "user_id", "left")
+        .withColumn("_have", F.coalesce("_have", F.lit(0)))
+        .filter(F.col("_have") < n)
+        .select("user_id", "_have", (F.col("_n") + n).alias("_look"))
+    )
+    longest = short.agg(F.max("_look")).first()[0]
+    if longest is None:
+        return top
+    votes = seen.groupBy("film_id").agg(F.count(F.lit(1)).alias("_votes"))
+    by_votes = [F.coalesce("_votes", F.lit(0)).desc(), F.col("film_id").asc()]
+    popular = (
+        catalogue.select("film_id")
+        .join(votes, "film_id", "left")
+        .orderBy(*by_votes)
+        .limit(longest)
+        .select("film_id", F.row_number().over(Window.orderBy(*by_votes)).cast("long").alias("_place"))
+    )
+    more = (
+        short.withColumn("_place", F.explode(F.sequence(F.lit(1).cast("long"), "_look")))
+        .join(popular, "_place")
+        .join(seen, ["user_id", "film_id"], "left_anti")
+        .join(top, ["user_id", "film_id"], "left_anti")
+    )
+    filled = top_k_per_group(more, ["user_id"], [F.col("_place").asc()], n).withColumn("rank", F.col("_have") + F.col("rank"))
+    return top.unionByName(
+        filled.filter(F.col("rank") <= n).select(
+            "user_id", F.col("rank").cast("int").alias("rank"), "film_id", F.lit(0.0).alias("score")
+        )
+    )
+
+
+def train_recommender(train: DataFrame, path: str) -> None:
+    """Learn the neighbour table from ``train`` and keep it at ``path``, in place of an earlier one."""
+    neighbours = item_neighbours(train)
+    storage.replace(train.sparkSession, path, neighbours.write.parquet)
+
+
+def refresh_recommendations(path: str, ratings: DataFrame, catalogue: DataFrame, n: int = 10) -> DataFrame:
+    """Recommendations for the given current ratings from the model kept at ``path``."""
+    return recommend(ratings.sparkSession.read.parquet(path), ratings, catalogue, n)
 
 
 def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen catalogue films per active member from the item-neighbour model."""
-    train, _ = split_current(spark, data_dir)
-    model_path = storage.run_dir(spark, "recommender") + "/neighbours"
-    item_neighbours(train).write.mode("overwrite").parquet(model_path)
-    model = spark.read.parquet(model_path)
-    return recommend(model, train, read_table(spark, data_dir, "films"))
+    train = storage.materialize(split_current(spark, data_dir)[0], "training_ratings")
+    path = storage.run_dir(spark, "recommender")
+    train_recommender(train, path)
+    return refresh_recommendations(path, train, read_table(spark, data_dir, "films"))
 
 
 # ---------------------------------------------------------------- rating prediction

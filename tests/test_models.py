@@ -45,6 +45,26 @@ def test_recommendations_beat_popularity(spark, sf_dir):
     assert hit_rate(recs) >= 1.05 * hit_rate(baseline)
 
 
+def test_refresh_completes_lists_from_a_kept_model(spark, tmp_path):
+    # Made-up ratings: members 1 and 2 share films, member 3 rated films that nobody else did.
+    rated = [(1, f) for f in range(1, 7)] + [(2, f) for f in range(2, 9)] + [(3, f) for f in range(20, 26)]
+    train = spark.createDataFrame(rated, "user_id long, film_id long")
+    catalogue = spark.createDataFrame([(f,) for f in range(1, 41)], "film_id long")
+    path = str(tmp_path / "model")
+    models.train_recommender(train, path)
+    lists = {}
+    for r in models.refresh_recommendations(path, train, catalogue).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append(r)
+    assert sorted(lists) == [1, 2, 3]
+    for user, rows in lists.items():
+        films = [r.film_id for r in rows]
+        assert [r.rank for r in rows] == list(range(1, 11)) and len(set(films)) == 10
+        assert not set(films) & {f for u, f in rated if u == user}
+        assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
+    assert {r.film_id for r in lists[1][:2]} == {7, 8}
+    assert [r.film_id for r in lists[3]] == [2, 3, 4, 5, 6, 1, 7, 8, 9, 10]
+
+
 def test_prediction_beats_plain_biases(spark, sf_dir):
     train, _ = models.split_current(spark, sf_dir)
     pred = models.rating_prediction(spark, sf_dir).cache()

@@ -235,9 +235,11 @@ def taste_correction(fitted: DataFrame, folds: int = 3):
         out_of_fold = part if out_of_fold is None else out_of_fold.unionByName(part)
     out_of_fold = storage.materialize(out_of_fold.select("user_id", "film_id", "resid", "pref"), "out_of_fold")
     standardized = _standardize(out_of_fold, _preference_stats(out_of_fold))
-    iso = IsotonicRegression(featuresCol="z", labelCol="resid", predictionCol="adj").fit(
-        standardized.select("z", "resid")
+    # The fit gathers its input, so equal scores (to two digits) arrive as one weighted row.
+    binned = standardized.groupBy(F.round("z", 2).alias("z")).agg(
+        F.avg("resid").alias("resid"), F.count(F.lit(1)).cast("double").alias("_rows")
     )
+    iso = IsotonicRegression(featuresCol="z", labelCol="resid", weightCol="_rows", predictionCol="adj").fit(binned)
     taste = _taste_model(fitted)
     stats = storage.materialize(_preference_stats(_preference(taste, fitted)), "preference_stats")
     return taste, stats, iso

@@ -102,8 +102,8 @@ def with_counts(docs: DataFrame, names: dict[str, str] | None = None) -> DataFra
     ).withColumn(
         window,
         F.transform(
-            F.sequence(F.lit(1), F.greatest(size - (WINDOW - 1), F.lit(1))),
-            lambda i: F.xxhash64(F.slice(word, i, WINDOW)),
+            F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0))),
+            lambda i: F.xxhash64(*(F.get(word, i + k) for k in range(WINDOW))),
         ),
     )
     # Equal windows stand side by side once sorted; only texts that have any are sorted.
@@ -146,7 +146,7 @@ def with_counts(docs: DataFrame, names: dict[str, str] | None = None) -> DataFra
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_distinct_words": F.size(F.array_distinct(word)),
         "n_upper": left_over(r"\P{Lu}+"),
-        "n_marks": left_over(r"[^!-/:-@\[-`{-~]+"),
+        "n_marks": left_over(r"\P{Punct}+"),
         "n_lines": F.size(lines),
     }
     # Columns of a generator are computed once, however many rules read them.

@@ -23,6 +23,7 @@ from cinestream.operators.validation import (
     row_counts,
     valid_rows,
 )
+from cinestream.plans.ratings import latest_of, latest_order
 from cinestream.sources.files import delimited_sink, landed_lines, text_scan
 from cinestream.sources.tables import read_table
 
@@ -191,6 +192,50 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(dst)
 
 
+def rating_changes_of(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What :func:`merge_latest` of ``incoming`` into ``history`` changes, one row per changed pair.
+
+    ``change`` is ``new`` for a member and film without an earlier rating, else ``updated``.
+    Of the history only the pairs that ``incoming`` names are ranked.
+    """
+    pair = ["user_id", "film_id"]
+    latest = latest_by(incoming, pair, latest_order())
+    before = latest_of(history.join(latest.select(*pair), pair, "left_semi")).select(
+        *pair, F.struct("rating", "rated_at", "source").alias("old")
+    )
+    old = F.col("old")
+    # A missing time is older than any other; at equal times the incoming row counts.
+    newer = old["rated_at"].isNull() | (F.col("rated_at") >= old["rated_at"])
+    same = old.eqNullSafe(F.struct("rating", "rated_at", "source"))
+    return (
+        latest.join(before, pair, "left")
+        .filter(old.isNull() | (newer & ~same))
+        .select(
+            *pair,
+            F.when(old.isNull(), "new").otherwise("updated").alias("change"),
+            old["rating"].alias("old_rating"),
+            "rating",
+            "rated_at",
+            "source",
+        )
+    )
+
+
+def run_change_feed(history: DataFrame, lines: DataFrame, changes: str) -> None:
+    """Append what the valid landed ``lines`` change in ``history`` to the table at ``changes``.
+
+    Run it before the lines are merged; once they are, the same lines change nothing.
+    """
+    rating_changes_of(history, landed_ratings(lines)).write.mode("append").parquet(changes)
+
+
+def rating_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change table after one load of all landed lines."""
+    changes = storage.run_dir(spark, "rating_change_feed") + "/changes"
+    run_change_feed(read_table(spark, data_dir, "film_ratings"), rating_lines(spark, data_dir), changes)
+    return spark.read.parquet(changes)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _FIELDS_CTE = r"""
@@ -242,7 +287,7 @@ SELECT count(*) AS rows_read, count(*) FILTER (WHERE reason IS NULL) AS rows_wri
        count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected FROM c
 """
 
-RATINGS_UPSERT_SQL = _FIELDS_CTE + """
+_MERGED_CTE = _FIELDS_CTE + """
 , inc AS (
   SELECT CAST(pu AS BIGINT) AS user_id, CAST(pf AS BIGINT) AS film_id, pr AS rating,
          CASE WHEN pe BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(pe) END AS rated_at,
@@ -250,11 +295,25 @@ RATINGS_UPSERT_SQL = _FIELDS_CTE + """
   FROM c WHERE reason IS NULL),
 allr AS (
   SELECT user_id, film_id, rating, rated_at, source, 1 AS prio FROM film_ratings
-  UNION ALL SELECT * FROM inc)
-SELECT user_id, film_id, rating, rated_at, source FROM (
+  UNION ALL SELECT * FROM inc),
+merged AS (SELECT user_id, film_id, rating, rated_at, source FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, film_id
                                ORDER BY rated_at DESC NULLS LAST, prio, rating DESC, source) AS rn
-  FROM allr) WHERE rn = 1
+  FROM allr) WHERE rn = 1)
+"""
+
+RATINGS_UPSERT_SQL = _MERGED_CTE + "SELECT * FROM merged"
+
+RATING_CHANGE_FEED_SQL = _MERGED_CTE + """
+, lr AS (
+  SELECT * FROM film_ratings
+  QUALIFY row_number() OVER (PARTITION BY user_id, film_id
+                             ORDER BY rated_at DESC NULLS LAST, rating DESC, source) = 1)
+SELECT m.user_id, m.film_id, CASE WHEN lr.user_id IS NULL THEN 'new' ELSE 'updated' END AS change,
+       lr.rating AS old_rating, m.rating, m.rated_at, m.source
+FROM merged m LEFT JOIN lr ON m.user_id = lr.user_id AND m.film_id = lr.film_id
+WHERE lr.user_id IS NULL OR m.rating IS DISTINCT FROM lr.rating
+   OR m.rated_at IS DISTINCT FROM lr.rated_at OR m.source IS DISTINCT FROM lr.source
 """
 
 LANDING_FILE_QUALITY_SQL = _FIELDS_CTE + r"""

@@ -129,7 +129,7 @@ def members_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_members(members(spark, data_dir))
 
 
-_CLEAN_CTE = r"""
+CLEAN_CTE = r"""
 WITH mc AS (
   SELECT user_id,
          CASE WHEN age BETWEEN 1 AND 120 THEN age END AS age,
@@ -141,7 +141,7 @@ WITH mc AS (
   FROM members)
 """
 
-MEMBERS_CLEAN_SQL = _CLEAN_CTE + "SELECT * FROM mc"
+MEMBERS_CLEAN_SQL = CLEAN_CTE + "SELECT * FROM mc"
 
 
 def member_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def zip_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_share(counts)
 
 
-ZIP_REGION_COUNTS_SQL = _CLEAN_CTE + """
+ZIP_REGION_COUNTS_SQL = CLEAN_CTE + """
 SELECT substr(zip_code, 1, 1) AS region, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM mc GROUP BY 1
 """
@@ -216,7 +216,7 @@ def occupation_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-OCCUPATION_AGE_PROFILE_SQL = _CLEAN_CTE + """
+OCCUPATION_AGE_PROFILE_SQL = CLEAN_CTE + """
 SELECT occupation, count(*) AS members, count(age) AS aged, avg(age) AS mean_age,
        min(age) AS min_age, max(age) AS max_age
 FROM mc GROUP BY occupation
@@ -238,7 +238,7 @@ def age_band_gender_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-AGE_BAND_GENDER_MATRIX_SQL = _CLEAN_CTE + """
+AGE_BAND_GENDER_MATRIX_SQL = CLEAN_CTE + """
 SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band,
        count(*) FILTER (WHERE gender = 'M') AS n_m, count(*) FILTER (WHERE gender = 'F') AS n_f,
        count(*) FILTER (WHERE gender IS NULL) AS n_unknown, count(*) AS n
@@ -259,7 +259,7 @@ def dashboard_clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DASHBOARD_CLEAN_SUMMARY_SQL = _CLEAN_CTE + """
+DASHBOARD_CLEAN_SUMMARY_SQL = CLEAN_CTE + """
 , t AS (SELECT count(*) AS total FROM mc)
 SELECT 'gender' AS dimension, gender AS member, count(*) AS n, count(*) / max(t.total) AS share
 FROM mc, t GROUP BY gender

@@ -115,6 +115,27 @@ def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.filter(matches_any(post_tokens(F.col("text")))).select("post_id", "text")
 
 
+def remote_keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post and tracked phrase that match as the live feed matched them.
+
+    The feed looked beyond the text: at the author's handle, name and description, a quoted
+    post and the full addresses of links.  The terms of a phrase may be spread over these.
+    ``in_text`` tells whether the text alone matches, as a capture that keeps only it can see.
+    """
+    first = first_deliveries(posts(spark, data_dir)).select("post_id", "text")
+    context = read_table(spark, data_dir, "post_context")
+    addresses = F.regexp_replace(F.array_join("links", " "), "%20|_", " ")
+    sent = F.concat_ws(
+        " ", "text", "author_handle", "author_name", "author_bio", "quoted_text", addresses
+    )
+    matched = first.join(context, "post_id", "left").select(
+        "post_id",
+        matched_phrases(post_tokens(F.col("text"))).alias("_own"),
+        F.explode(matched_phrases(post_tokens(sent))).alias("phrase"),
+    )
+    return matched.select("post_id", "phrase", F.array_contains("_own", F.col("phrase")).alias("in_text"))
+
+
 def phrase_sql(phrase: str) -> str:
     tests = []
     for term in phrase.split():
@@ -133,6 +154,19 @@ WHERE {" OR ".join(phrase_sql(p) for p in TRACKED_PHRASES)}
 """
 
 
+REMOTE_KEYWORD_MATCH_SQL = _DEDUP_CTE + f"""
+, sent AS (
+  SELECT post_id, pd.text AS own, concat_ws(' ', pd.text, author_handle, author_name, author_bio, quoted_text,
+         regexp_replace(array_to_string(links, ' '), '%20|_', ' ', 'g')) AS text
+  FROM pd LEFT JOIN post_context USING (post_id)),
+t AS (SELECT post_id, {TOKENS_SQL} AS toks, {TOKENS_SQL.replace("text", "own")} AS own_toks FROM sent)
+{" UNION ALL ".join(
+    f"SELECT post_id, '{p}' AS phrase, {phrase_sql(p).replace('toks', 'own_toks')} AS in_text FROM t WHERE {phrase_sql(p)}"
+    for p in TRACKED_PHRASES
+)}
+"""
+
+
 def post_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posts row with its 10-second creation bucket and its text (NULL shown as ``null``)."""
     return posts(spark, data_dir).select(

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "members", "films", "film_ratings", "rating_lines", "posts", "account_docs", "friend_docs",
+    "members", "films", "film_ratings", "rating_lines", "posts", "post_context", "account_docs",
+    "friend_docs",
 )
 
 

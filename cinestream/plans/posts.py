@@ -118,8 +118,9 @@ def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def remote_keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post and tracked phrase that match as the live feed matched them.
 
-    The feed looked beyond the text: at the author's handle, name and description, a quoted
-    post and the full addresses of links.  The terms of a phrase may be spread over these.
+    The feed looked beyond the text, such as at the author's handle, name and description, a quoted
+    post and the full addresses of links.  Which of these it weighed is not known, so all
+    count, and the terms of a phrase may be spread over them.
     ``in_text`` tells whether the text alone matches, as a capture that keeps only it can see.
     """
     first = first_deliveries(posts(spark, data_dir)).select("post_id", "text")

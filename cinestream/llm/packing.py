@@ -1,23 +1,24 @@
 """Packing tokenised documents into training windows beside lexically related ones.
 
-Documents are dealt to shards by a signature of their rarer tokens, so related texts tend to
-meet.  Each shard holds a BM25 inverted index over its documents.  A window starts with an
-unused document, the seed, and is filled with the unused neighbours that the index ranks best
-for it.  What no longer fits starts the next window, so only the last window of a task is short.
+A window starts with an unused document, the seed, and is filled with the unused documents of
+the whole corpus that BM25 ranks best for it.  What no longer fits starts the next window.
+Many such chains of windows grow side by side: each pass over the corpus looks up the seeds of
+all chains at once.  What is left at the ends of the chains is laid together, so only the last
+window of all is short.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestream import storage
@@ -25,11 +26,16 @@ from cinestream.sources.tables import read_table
 
 WINDOW = 2048
 END = 1
-SHARD_DOCS = 2048
+#: Documents and seeds that are scored against each other at a time.
+BLOCK_DOCS, BLOCK_SEEDS = 2048, 256
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
-#: Byte-level merges are numbered by frequency; lower ids are single letters and common pieces.
-RARE_FROM = 5000
+#: Windows that a chain gets on average, and so passes over the corpus; seeds of one pass at most.
+CHAIN_WINDOWS, MOST_CHAINS = 16, 1 << 16
+#: Neighbours fetched for a seed in one pass.  A seed that needs more is looked up again.
+FETCHED = 8
+#: Terms in a greater share of a block's documents are scored by a matrix product.
+COMMON = 0.08
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,164 +69,237 @@ def id_type(tokenizer: str) -> str:
 
 
 def tokenised(docs: DataFrame, tokenizer: str, end: int = END) -> DataFrame:
-    """(doc_id, ids, signature) of every row: ids of type ``id_type`` with ``end`` after them.
+    """(place, doc_id, size, ids, terms, counts) of every row; ``place`` is unique once stored.
 
-    A NULL or empty text has the end id alone.  The signature is the same for texts that share
-    their rarer tokens.
+    ``ids`` are of type ``id_type`` with ``end`` after them; a NULL or empty text has the end id
+    alone.  ``terms`` are the distinct ids in order and ``counts``, 32-bit, how often each occurs.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode_text, kind = encoder(tokenizer).encode_ordinary, id_type(tokenizer)
         for batch in batches:
-            ids, signatures = [], []
+            rows = []
             for text in batch["text"]:
-                found = np.array([*encode_text(text or ""), end], dtype="<u4")
-                rare = found[found >= RARE_FROM]
-                mixed = (rare if len(rare) else found) * np.uint32(2654435761)
-                ids.append(found.astype(kind).tobytes())
-                signatures.append(int(mixed.min()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids, "signature": signatures})
+                ids = np.array([*encode_text(text or ""), end], dtype=kind)
+                terms, counts = np.unique(ids, return_counts=True)
+                rows.append((len(ids), ids.tobytes(), terms.tobytes(), counts.astype("<u4").tobytes()))
+            found = pd.DataFrame(rows, columns=["size", "ids", "terms", "counts"])
+            found.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
+            yield found
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, signature long")
+    columns = "doc_id long, size long, ids binary, terms binary, counts binary"
+    rows = docs.select("doc_id", "text").mapInPandas(encode, columns)
+    return rows.select(F.monotonically_increasing_id().alias("place"), "*")
 
 
-def document_frequencies(tokens: DataFrame, kind: str) -> tuple[np.ndarray, int, float]:
-    """Documents per token id, number of documents and their mean length, over all of ``tokens``.
+def document_frequencies(tokens: DataFrame, kind: str) -> np.ndarray:
+    """Documents per token id over all of ``tokens``.
 
     Each task adds up its own counts first, so the result has one number per vocabulary entry.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, docs, size = np.zeros(0, dtype=np.int64), 0, 0
+        found = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            unique = [np.unique(np.frombuffer(i, kind)) for i in batch["ids"]]
-            if unique:
-                new = np.bincount(np.concatenate(unique), minlength=len(found))
-                new[: len(found)] += found
-                found = new
-            docs += len(batch)
-            size += int(batch["ids"].str.len().sum()) // np.dtype(kind).itemsize
+            new = np.bincount(np.frombuffer(b"".join(batch["terms"]), kind), minlength=len(found))
+            new[: len(found)] += found
+            found = new
         terms = np.flatnonzero(found)
-        yield pd.DataFrame({"term": [-2, -1, *terms], "n": [size, docs, *found[terms]]})
+        yield pd.DataFrame({"term": terms, "n": found[terms]})
 
-    rows = tokens.select("ids").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n"))
+    rows = tokens.select("terms").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n"))
     sums = {r[0]: r[1] for r in rows.collect()}
-    size, docs = sums.pop(-2, 0), sums.pop(-1, 0)
     frequencies = np.zeros(max(sums, default=-1) + 1, dtype=np.int64)
     frequencies[list(sums)] = list(sums.values())
-    return frequencies, docs, size / max(docs, 1)
+    return frequencies
 
 
 class Index:
-    """A BM25 inverted index over the documents of one shard."""
-
-    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        self.idf = idf
-        self.size = len(docs)
-        found = [np.unique(d, return_counts=True) for d in docs]
-        self.terms = [t for t, _ in found]
-        terms = np.concatenate(self.terms)
-        counts = np.concatenate([c for _, c in found])
-        owners = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])
-        lengths = np.array([len(d) for d in docs])[owners]
-        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
+    """A BM25 inverted index over a block of documents, given as their terms and counts."""
+
+    def __init__(self, terms: list[np.ndarray], counts: np.ndarray, sizes: np.ndarray, idf: np.ndarray, mean_size: float):
+        self.size = len(terms)
+        owners = np.repeat(np.arange(self.size), [len(t) for t in terms])
+        terms = np.concatenate(terms)
+        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[owners] / mean_size))
         order = np.argsort(terms, kind="stable")
-        self.owners, self.weights = owners[order], weights[order]
+        self.owners, self.weights = owners[order], weights[order].astype(np.float32)
         self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
-
-    def neighbours(self, doc: int) -> np.ndarray:
-        """All documents of the shard, best match for the rarest terms of ``doc`` first."""
-        terms = self.terms[doc]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        scores = np.bincount(
-            np.concatenate([self.owners[s] for s in spans]),
-            np.concatenate([self.weights[s] for s in spans]),
-            self.size,
-        )
-        return np.argsort(-scores, kind="stable")
+        frequencies = np.diff(self.starts)
+        common = np.flatnonzero(frequencies > COMMON * self.size)
+        self.column = np.full(len(idf), -1)
+        self.column[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), self.size), dtype=np.float32)
+        columns = np.repeat(self.column, frequencies)
+        dense = columns >= 0
+        self.common[columns[dense], self.owners[dense]] = self.weights[dense]
+
+    def scores(self, queries: list[np.ndarray]) -> np.ndarray:
+        """The BM25 score of every document (column) for each query's distinct terms (row)."""
+        rows = np.repeat(np.arange(len(queries)), [len(q) for q in queries])
+        terms = np.concatenate(queries)
+        columns = self.column[terms]
+        dense = columns >= 0
+        asked = np.zeros((len(queries), len(self.common)), dtype=np.float32)
+        asked[rows[dense], columns[dense]] = 1
+        rows, terms = rows[~dense], terms[~dense]
+        starts = self.starts[terms]
+        lengths = self.starts[terms + 1] - starts
+        # All postings of all rarer terms, one after the other.
+        at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        cells = np.repeat(rows * self.size, lengths) + self.owners[at]
+        rare = np.bincount(cells, self.weights[at], len(queries) * self.size)
+        return asked @ self.common + rare.reshape(len(queries), self.size)
+
+
+def best_neighbours(
+    tokens: DataFrame, kind: str, idf: np.ndarray, mean_size: float, seeds: np.ndarray, unused: np.ndarray
+) -> pd.DataFrame:
+    """(seed, place): for each of ``seeds`` the ``FETCHED`` best of the ``unused`` places, best first.
+
+    Both are places in ``tokens``, ``unused`` in order.  All seeds are scored against all unused
+    documents.
+    """
+    wanted = tokens.sparkSession.createDataFrame(pa.table({"place": seeds}))
+    found = tokens.select("place", "terms").join(F.broadcast(wanted), "place").toArrow()
+    names = found["place"].to_numpy()
+    queries = [query_terms(np.frombuffer(t.as_py(), kind), idf) for t in found["terms"]]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = np.full((len(names), FETCHED), -1, dtype=np.int64)
+        scores = np.full((len(names), FETCHED), -np.inf, dtype=np.float32)
+        for block in _blocks(batches, unused):
+            places = block["place"].to_numpy()
+            counts = np.frombuffer(b"".join(block["counts"]), "<u4")
+            terms = [np.frombuffer(t, kind) for t in block["terms"]]
+            index = Index(terms, counts, block["size"].to_numpy(), idf, mean_size)
+            for first in range(0, len(names), BLOCK_SEEDS):
+                part = slice(first, first + BLOCK_SEEDS)
+                new = index.scores(queries[part])
+                top = np.argpartition(-new, min(FETCHED, len(places)) - 1)[:, :FETCHED]
+                both = np.hstack([scores[part], np.take_along_axis(new, top, 1)])
+                merged = np.argsort(-both, kind="stable")[:, :FETCHED]
+                scores[part] = np.take_along_axis(both, merged, 1)
+                best[part] = np.take_along_axis(np.hstack([best[part], places[top]]), merged, 1)
+        row, column = np.nonzero(best >= 0)
+        yield pd.DataFrame({"seed": names[row], "place": best[row, column], "score": scores[row, column]})
+
+    found = tokens.select("place", "size", "terms", "counts").mapInPandas(search, "seed long, place long, score float")
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "place"))
+    ranked = found.withColumn("rank", rank).filter(F.col("rank") <= FETCHED)
+    return ranked.toArrow().to_pandas().sort_values(["seed", "rank"])[["seed", "place"]]
+
+
+def query_terms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The terms of a seed that are looked up."""
+    if len(terms) > QUERY_TERMS:
+        terms = terms[np.argpartition(-idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
+    return terms.astype(np.int64)
+
+
+def _blocks(batches: Iterator[pd.DataFrame], unused: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The rows with ``unused`` places, ``BLOCK_DOCS`` at a time."""
+    waiting, n = [], 0
+    for batch in batches:
+        places = batch["place"].to_numpy()
+        at = np.minimum(np.searchsorted(unused, places), len(unused) - 1)
+        batch = batch[unused[at] == places]
+        while len(batch):
+            part, batch = batch.iloc[: BLOCK_DOCS - n], batch.iloc[BLOCK_DOCS - n :]
+            waiting.append(part)
+            n += len(part)
+            if n == BLOCK_DOCS:
+                yield pd.concat(waiting, ignore_index=True)
+                waiting, n = [], 0
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
 
 
-def related_order(docs: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int, filled: int) -> Iterator[int]:
-    """The order in which to lay documents end to end, given ``filled`` tokens already laid.
+def related_chains(
+    sizes: np.ndarray, window: int, chains: int, neighbours: Callable[[np.ndarray, np.ndarray], dict[int, list[int]]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chain of every document and its first token's place there.
 
+    ``neighbours(seeds, unused)`` has the best unused documents for each seed, best first.
     Whenever a window is full, the document that reaches into the next one is its seed.
     """
-    index = Index(docs, idf, mean_length)
-    unused = np.ones(len(docs), dtype=bool)
-    first = 0
-    seed = None
-    while True:
-        while first < len(docs) and not unused[first]:
-            first += 1
-        if first == len(docs):
-            return
-        if seed is None:
-            seed = first
-            unused[seed] = False
-            filled += len(docs[seed])
-            yield seed
-        ranked = index.neighbours(seed)
-        end = (filled // window + 1) * window
-        for doc in ranked[unused[ranked]]:
-            unused[doc] = False
-            filled += len(docs[doc])
-            seed = int(doc)
-            yield seed
-            if filled >= end:
-                if filled == end:
-                    seed = None
-                break
-
-
-def pack(tokens: DataFrame, kind: str, window: int = WINDOW, shard_docs: int = SHARD_DOCS) -> DataFrame:
+    chain, start = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
+    unused = np.ones(len(sizes), dtype=bool)
+    filled, seeds = [0] * chains, [None] * chains
+
+    def lay(doc: int, at: int) -> None:
+        unused[doc] = False
+        chain[doc], start[doc] = at, filled[at]
+        filled[at] += int(sizes[doc])
+
+    while unused.any():
+        free, idle = np.flatnonzero(unused), [c for c in range(chains) if seeds[c] is None]
+        spread = np.unique(np.linspace(0, len(free) - 1, len(idle)).astype(np.int64))
+        for at, doc in zip(idle, free[spread].tolist()):
+            lay(doc, at)
+            seeds[at] = doc if filled[at] % window else None
+        asking = [c for c in range(chains) if seeds[c] is not None]
+        if not asking or not unused.any():
+            continue
+        ranked = neighbours(np.array([seeds[c] for c in asking]), np.flatnonzero(unused))
+        for at in asking:
+            end = (filled[at] // window + 1) * window
+            for doc in ranked[seeds[at]]:
+                if unused[doc]:
+                    lay(doc, at)
+                    if filled[at] >= end:
+                        seeds[at] = doc if filled[at] % window else None
+                        break
+    return chain, start
+
+
+def pack(tokens: DataFrame, kind: str, window: int = WINDOW) -> DataFrame:
     """Pieces of ``tokens`` laid into sequences of at most ``window`` ids; see ``PIECES``.
 
-    ``kind`` is the type of the ids in ``tokens``; those of the pieces are 32-bit little-endian.
-    Every id lies in exactly one piece.  Term statistics cover the whole table.  A task works
-    through its range of signatures one shard at a time, so its memory does not depend on how
-    many documents share a signature, and it leaves at most one sequence short.
+    ``tokens`` is a stored table of ``tokenised`` rows with ids of type ``kind``; those of the
+    pieces are 32-bit little-endian.  Every id lies in exactly one piece, and at most one
+    sequence is short.
     """
-    frequencies, n_docs, mean_length = document_frequencies(tokens, kind)
-    idf = np.log1p((n_docs - frequencies + 0.5) / (frequencies + 0.5))
+    rows = tokens.select("place", "size").toArrow().to_pandas().sort_values("place")
+    places, sizes = rows["place"].to_numpy(), rows["size"].to_numpy()
+    frequencies = document_frequencies(tokens, kind)
+    idf = np.log1p((len(sizes) - frequencies + 0.5) / (frequencies + 0.5))
+    mean_size = sizes.sum() / max(len(sizes), 1)
+
+    def neighbours(seeds: np.ndarray, unused: np.ndarray) -> dict[int, list[int]]:
+        found = best_neighbours(tokens, kind, idf, mean_size, places[seeds], places[unused])
+        ranked = {int(s): [] for s in seeds}
+        for seed, doc in zip(*(np.searchsorted(places, found[c]).tolist() for c in ("seed", "place"))):
+            ranked[seed].append(doc)
+        return ranked
+
+    chains = min(max(1, int(sizes.sum()) // (window * CHAIN_WINDOWS)), MOST_CHAINS)
+    chain, start = related_chains(sizes, window, chains, neighbours)
+    lengths = np.bincount(chain, sizes, chains).astype(np.int64)
+    whole, rest = lengths // window * window, lengths % window
+    # The whole windows of all chains come first, then what is left of each.
+    begin = (np.cumsum(whole) - whole)[chain] + start
+    to_rest = whole[chain] - start
+    rest_begin = whole.sum() + (np.cumsum(rest) - rest)[chain]
 
     def laid(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sequence, offset = TaskContext.get().partitionId() << 32, 0
-        for shard in _shards(batches, shard_docs):
-            docs = [np.frombuffer(i, kind) for i in shard["ids"]]
-            names = shard["doc_id"].array
+        for batch in batches:
             rows = []
-            for at in related_order(docs, idf, mean_length, window, offset):
-                start, size = 0, len(docs[at])
-                while start < size:
-                    length = min(window - offset, size - start)
-                    ids = docs[at][start : start + length].astype("<u4").tobytes()
-                    rows.append((names[at], start, length, ids, size, sequence, offset))
-                    start, offset = start + length, offset + length
-                    if offset == window:
-                        sequence, offset = sequence + 1, 0
+            for doc, name, ids in zip(np.searchsorted(places, batch["place"]), batch["doc_id"].astype("Int64"), batch["ids"]):
+                ids = np.frombuffer(ids, kind)
+                first, size = 0, len(ids)
+                while first < size:
+                    left = int(to_rest[doc]) - first
+                    at = int(begin[doc]) + first if left > 0 else int(rest_begin[doc]) - left
+                    sequence, offset = divmod(at, window)
+                    length = min(window - offset, size - first)
+                    part = ids[first : first + length].astype("<u4").tobytes()
+                    rows.append((name, first, length, part, size, sequence, offset))
+                    first += length
             pieces = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
             yield pieces.astype({"doc_id": "Int64"})
 
-    parts = max(1, -(-n_docs // (4 * shard_docs)))
-    near = ["signature", F.xxhash64("ids"), "doc_id"]
-    return tokens.repartitionByRange(parts, *near).sortWithinPartitions(*near).mapInPandas(laid, PIECES)
-
-
-def _shards(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    waiting, n = [], 0
-    for batch in batches:
-        batch = batch.astype({"doc_id": "Int64"})
-        while len(batch):
-            part, batch = batch.iloc[: size - n], batch.iloc[size - n :]
-            waiting.append(part)
-            n += len(part)
-            if n == size:
-                yield pd.concat(waiting, ignore_index=True)
-                waiting, n = [], 0
-    if waiting:
-        yield pd.concat(waiting, ignore_index=True)
+    return tokens.select("place", "doc_id", "ids").mapInPandas(laid, PIECES)
 
 
 def default_tokenizer() -> str:

@@ -200,6 +200,23 @@ def test_packing_keeps_every_id(docs, rows):
         assert ids == exact.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_packing_finds_neighbours_anywhere(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_DOCS", 8)
+    rng = random.Random(4)
+    # Made-up pairs: each shares words of its own, beside a word that only one of them has.
+    topics = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(40)]
+    texts = [f"{w[::-1]} {side} " + f"{w} " * 20 for side in ("left", "right") for w in topics]
+    tokens = packing.tokenised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5), packing.default_tokenizer())
+    tokens = packing.storage.materialize(tokens, "tokens")
+    rows = {r.place: r.doc_id for r in tokens.select("place", "doc_id").collect()}
+    places = np.array(sorted(rows))
+    idf = np.log1p((80 - (n := packing.document_frequencies(tokens, "<u2")) + 0.5) / (n + 0.5))
+    seeds = np.array([p for p in places if rows[p] < 40])
+    others = np.array([p for p in places if rows[p] >= 40])
+    got = packing.best_neighbours(tokens, "<u2", idf, 100.0, seeds, others).groupby("seed").place.first()
+    assert {rows[s]: rows[p] for s, p in got.items()} == {i: i + 40 for i in range(40)}
+
+
 def test_pipeline_on_empty_and_odd_tables(spark, docs, data_root):
     odd = os.path.join(data_root, "odd")
     empty = docs.filter("false")

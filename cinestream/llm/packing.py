@@ -28,7 +28,6 @@ WINDOW = 2048
 END = 1
 #: Documents and seeds that are scored against each other at a time.
 BLOCK_DOCS, BLOCK_SEEDS = 2048, 256
-QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 #: Windows that a chain gets on average, and so passes over the corpus; seeds of one pass at most.
 CHAIN_WINDOWS, MOST_CHAINS = 16, 1 << 16
@@ -158,12 +157,12 @@ def best_neighbours(
     """(seed, place): for each of ``seeds`` the ``FETCHED`` best of the ``unused`` places, best first.
 
     Both are places in ``tokens``, ``unused`` in order.  All seeds are scored against all unused
-    documents.
+    documents by all their terms.
     """
     wanted = tokens.sparkSession.createDataFrame(pa.table({"place": seeds}))
     found = tokens.select("place", "terms").join(F.broadcast(wanted), "place").toArrow()
     names = found["place"].to_numpy()
-    queries = [query_terms(np.frombuffer(t.as_py(), kind), idf) for t in found["terms"]]
+    queries = [np.frombuffer(t.as_py(), kind).astype(np.int64) for t in found["terms"]]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = np.full((len(names), FETCHED), -1, dtype=np.int64)
@@ -190,13 +189,6 @@ def best_neighbours(
     return ranked.toArrow().to_pandas().sort_values(["seed", "rank"])[["seed", "place"]]
 
 
-def query_terms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The terms of a seed that are looked up."""
-    if len(terms) > QUERY_TERMS:
-        terms = terms[np.argpartition(-idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-    return terms.astype(np.int64)
-
-
 def _blocks(batches: Iterator[pd.DataFrame], unused: np.ndarray) -> Iterator[pd.DataFrame]:
     """The rows with ``unused`` places, ``BLOCK_DOCS`` at a time."""
     waiting, n = [], 0

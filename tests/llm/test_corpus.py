@@ -217,6 +217,20 @@ def test_packing_finds_neighbours_anywhere(spark, monkeypatch):
     assert {rows[s]: rows[p] for s, p in got.items()} == {i: i + 40 for i in range(40)}
 
 
+def test_packing_compares_all_terms(spark):
+    # Made-up texts: the seed has many odd words that no other text has, and shares commoner ones with one.
+    rng = random.Random(6)
+    odd = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(60))
+    shared = "river stone bridge water mountain forest"
+    texts = [f"{odd} {shared}", "market price trade money bank office"] + [shared.split()[i % 6] for i in range(12)] + [shared]
+    tokens = packing.tokenised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.default_tokenizer())
+    tokens = packing.storage.materialize(tokens, "tokens")
+    rows = {r.doc_id: r.place for r in tokens.select("place", "doc_id").collect()}
+    idf = np.log1p((15 - (n := packing.document_frequencies(tokens, "<u2")) + 0.5) / (n + 0.5))
+    got = packing.best_neighbours(tokens, "<u2", idf, 20.0, np.array([rows[0]]), np.array(sorted(rows[i] for i in range(1, 15))))
+    assert got.place.iloc[0] == rows[14]
+
+
 def test_pipeline_on_empty_and_odd_tables(spark, docs, data_root):
     odd = os.path.join(data_root, "odd")
     empty = docs.filter("false")

@@ -31,7 +31,7 @@ FORMS = re.compile(
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<day>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\d/-]))
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-  | (?P<phone>(?<![\d.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}(?![\d-])|(?<![\d.+-])\+\d{8,15}(?!\d))
+  | (?P<phone>(?<![\d.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]?\d{4}(?![\d-])|(?<![\d.+-])\+\d(?:[ .-]?\(?\d\)?){7,14}(?!\d))
   | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
     """,
     re.VERBOSE | re.ASCII,
@@ -166,20 +166,35 @@ def pseudonym(kind: str, value: str, permute: Permutation, back: bool = False) -
     return _fill(value, plain[:kept] + new)
 
 
+def _candidates(kind: str, value: str) -> list[str]:
+    """``value`` and, for card numbers and IBANs, its beginnings that end before a separator.
+
+    What follows such a number, like an expiry date or the next word, can look like its last group.
+    """
+    if kind not in ("card", "iban"):
+        return [value]
+    ends = [len(value), *(m.start() for m in reversed(list(re.finditer("[ -]", value))))]
+    return [value[:end] for end in ends if sum(map(str.isalnum, value[:end])) >= 13]
+
+
 def pseudonymised(text: str | None, permute: Permutation) -> tuple[str | None, list[str]]:
     """The text with every valid value replaced, and the kinds replaced in order."""
     kinds: list[str] = []
     if not text:
         return text, kinds
 
-    def swap(found: re.Match) -> str:
-        new = pseudonym(found.lastgroup, found.group(), permute)
-        if new is None:
-            return found.group()
-        kinds.append(found.lastgroup)
-        return new
-
-    return FORMS.sub(swap, text), kinds
+    parts, done, at = [], 0, 0
+    while found := FORMS.search(text, at):
+        for value in _candidates(found.lastgroup, found.group()):
+            if (new := pseudonym(found.lastgroup, value, permute)) is not None:
+                kinds.append(found.lastgroup)
+                parts += [text[done : found.start()], new]
+                done = at = found.start() + len(value)
+                break
+        else:
+            # A valid value may start inside what was found.
+            at = found.start() + 1
+    return "".join([*parts, text[done:]]), kinds
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:

@@ -129,6 +129,27 @@ def test_pseudonyms_keep_form_and_link_values():
     assert pseudonyms.pseudonymised(None, permute) == (None, [])
 
 
+@pytest.mark.parametrize(
+    "kind, value, before, after",
+    # Published sample numbers in sentences made up for this test.
+    [
+        ("card", "4111 1111 1111 1111", "card ", " 12/27"),
+        ("card", "4111111111111111", "card ", " 123"),
+        ("card", "4111 1111 1111 1111", "order 17 ", " paid"),
+        ("iban", "ES91 2100 0418 4502 0005 1332", "to ", " BIC"),
+        ("iban", "DE89 3704 0044 0532 0130 00", "to ", " 25 EUR"),
+        ("phone", "+34 612 345 678", "call ", ", please"),
+        ("phone", "+44 20 7946 0958", "call ", " now"),
+        ("phone", "+33 6 12 34 56 78", "call ", "."),
+    ],
+)
+def test_pseudonyms_beside_other_numbers_and_words(kind, value, before, after):
+    permute = pseudonyms.Permutation(b"key made up for this test")
+    new = pseudonyms.pseudonym(kind, value, permute)
+    assert new != value
+    assert pseudonyms.pseudonymised(before + value + after, permute) == (before + new + after, [kind])
+
+
 @pytest.mark.parametrize("most", [2048, 1])
 def test_repeated_strings_match_brute_force(docs, rows, monkeypatch, most):
     monkeypatch.setattr(repeated_strings, "MOST_CONTEXTS", most)

@@ -24,7 +24,7 @@ def with_anchors(docs: DataFrame, text: str = "text", name: str = "anchors") ->
 
     The entry is the run's hash if the run is a closed syncmer, else NULL.  Its index is the
     place in words, so anchors that two texts share also show where the shared passage stands
-    in each.  A text of one to ``K`` - 1 words is a single anchor; NULL, empty and blank texts
+    in each.  A text of one to ``K`` words is a single anchor; NULL, empty and blank texts
     have none.
     """
     (inner,) = spare_names(docs, "inner")
@@ -35,7 +35,7 @@ def with_anchors(docs: DataFrame, text: str = "text", name: str = "anchors") ->
     runs = F.transform(
         F.slice(inner, F.lit(1), F.greatest(size - (K - 1), F.lit(0))),
         lambda first, i: F.when(
-            F.least(first, F.get(inner, i + 2)) <= F.get(inner, i + 1),
+            (size == K) | (F.least(first, F.get(inner, i + 2)) <= F.get(inner, i + 1)),
             F.xxhash64(first, F.get(inner, i + 1), F.get(inner, i + 2)),
         ),
     )

@@ -208,6 +208,13 @@ def test_syncmer_likeness(docs, rows):
     assert got[0, 1] == got[3, 5] == 1 and got[0, 2] > 0.8 and got[0, 3] == 0 and got[0, 7] < 0.1
 
 
+def test_every_text_with_words_has_an_anchor(spark):
+    texts = [(" ".join(WORDS[i : i + n]),) for n in (1, 2, 3) for i in range(12)]
+    anchored = syncmers.with_anchors(spark.createDataFrame(texts, "text string"))
+    prints = [tuple(r.p) for r in anchored.select(syncmers.fingerprint(F.col("anchors")).alias("p")).collect()]
+    assert all(prints) and len(set(prints)) == len(texts)
+
+
 def test_packing_keeps_every_id(docs, rows):
     path = packing.default_tokenizer()
     exact = Tokenizer.from_file(path)

@@ -43,6 +43,27 @@ def with_anchors(docs: DataFrame, text: str = "text", name: str = "anchors") ->
     return staged.withColumn(name, F.when(size >= K, runs).otherwise(short)).drop(inner)
 
 
+def with_links(docs: DataFrame, anchors: str = "anchors", name: str = "links") -> DataFrame:
+    """``docs`` with ``name``: the distinct hashes of each anchor with the next and their distance.
+
+    Two texts share a link where both have the same two anchors equally far apart, so scattered
+    equal phrases do not count as a shared passage.  A text's last anchor is linked to its end.
+    """
+    (found,) = spare_names(docs, "found")
+    places = F.transform(anchors, lambda h, i: F.when(h.isNotNull(), F.struct(i.alias("place"), h.alias("hash"))))
+    staged = docs.withColumn(found, F.array_compact(places))
+    links = F.transform(
+        found,
+        lambda a, i: F.xxhash64(a.hash, F.get(found, i + 1).place - a.place, F.get(found, i + 1).hash),
+    )
+    return staged.withColumn(name, F.array_distinct(links)).drop(found)
+
+
+def shared_links(a: Column, b: Column) -> Column:
+    """Share of the links of two texts that both have, from 0 to 1; without any they are alike."""
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))), F.lit(1.0))
+
+
 def fingerprint(anchors: Column, size: int = SIZE) -> Column:
     """The ``size`` smallest distinct anchor hashes, as a sorted array of bounded length."""
     return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors))), 1, size)

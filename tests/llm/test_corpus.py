@@ -215,6 +215,17 @@ def test_every_text_with_words_has_an_anchor(spark):
     assert all(prints) and len(set(prints)) == len(texts)
 
 
+def test_short_passage_shared_by_long_texts(spark):
+    rng = random.Random(8)
+    passage, a, b = (prose(rng, n) for n in (50, 4000, 4000))
+    # Made-up texts: a passage amid long texts, the same words in another order, and a copy.
+    texts = [f"{a} {passage} {a[::-1]}", f"{b} {passage} {b[::-1]}", " ".join(sorted(b.split())), None, ""]
+    rows = syncmers.with_links(syncmers.with_anchors(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    a, b = rows.select("doc_id", "links"), rows.select(F.col("doc_id").alias("other"), F.col("links").alias("there"))
+    near = {(r.doc_id, r.other): r.near for r in a.crossJoin(b).select("doc_id", "other", syncmers.shared_links(F.col("links"), F.col("there")).alias("near")).collect()}
+    assert 0.05 > near[0, 1] > 0.001 > near[1, 2] and near[0, 0] == near[3, 4] == 1 and near[0, 3] == 0
+
+
 def test_packing_keeps_every_id(docs, rows):
     path = packing.default_tokenizer()
     exact = Tokenizer.from_file(path)

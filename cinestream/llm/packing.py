@@ -1,24 +1,23 @@
 """Packing tokenised documents into training windows beside lexically related ones.
 
-A window starts with an unused document, the seed, and is filled with the unused documents of
-the whole corpus that BM25 ranks best for it.  What no longer fits starts the next window.
-Many such chains of windows grow side by side: each pass over the corpus looks up the seeds of
-all chains at once.  What is left at the ends of the chains is laid together, so only the last
-window of all is short.
+Documents are put in an order that keeps related ones together, and the order is cut into shards
+of a fixed size, so the work grows in line with the corpus.  Each shard has a BM25 inverted index
+with corpus-wide term weights.  A window starts with a seed, the document that reaches into it,
+and is filled with the unused documents that the index ranks best for the seed.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestream import storage
@@ -26,15 +25,15 @@ from cinestream.sources.tables import read_table
 
 WINDOW = 2048
 END = 1
-#: Documents and seeds that are scored against each other at a time.
-BLOCK_DOCS, BLOCK_SEEDS = 2048, 256
+#: A shard ends at this number of documents or ids, whichever comes first.
+SHARD_DOCS, SHARD_IDS = 2048, 1 << 23
 K1, B = 1.2, 0.75
-#: Windows that a chain gets on average, and so passes over the corpus; seeds of one pass at most.
-CHAIN_WINDOWS, MOST_CHAINS = 16, 1 << 16
-#: Neighbours fetched for a seed in one pass.  A seed that needs more is looked up again.
-FETCHED = 8
-#: Terms in a greater share of a block's documents are scored by a matrix product.
+#: Terms in a greater share of a shard's documents have a row of weights instead of postings.
 COMMON = 0.08
+#: The order of topics is fitted on about this many documents, by their commonest terms.
+SAMPLED_DOCS, SAMPLED_TERMS = 4096, 4096
+#: Halvings of the sample; 2 to this power topics.
+TOPIC_BITS = 8
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,11 +66,76 @@ def id_type(tokenizer: str) -> str:
     return "<u2" if encoder(tokenizer).n_vocab <= 1 << 16 else "<u4"
 
 
-def tokenised(docs: DataFrame, tokenizer: str, end: int = END) -> DataFrame:
-    """(place, doc_id, size, ids, terms, counts) of every row; ``place`` is unique once stored.
+class Topics:
+    """Numbers for texts, so that texts with similar terms mostly share one or have close ones.
+
+    A sample's terms give principal components; halving the sample at its median along each in
+    turn gives a tree, and a text's number is the path that it takes down that tree.
+    """
+
+    def __init__(self, sample: list[np.ndarray], vocabulary: int):
+        known = np.bincount(np.concatenate([*sample, [END]]), minlength=vocabulary)
+        terms = np.sort(np.argsort(-known, kind="stable")[:SAMPLED_TERMS])
+        idf = np.log1p(len(sample) / np.maximum(known[terms], 1))
+        rows = np.zeros((max(len(sample), 1), len(terms)), dtype=np.float32)
+        for row, found in zip(rows, sample):
+            row[np.isin(terms, found, assume_unique=True)] = 1
+        rows *= idf / np.sqrt(np.maximum((rows * idf**2).sum(axis=1, keepdims=True), 1e-9))
+        rows -= rows.mean(axis=0)
+        axes = np.random.default_rng(3).normal(size=(len(terms), TOPIC_BITS)).astype(np.float32)
+        for _ in range(12):
+            axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
+        self.axes = np.zeros((vocabulary, TOPIC_BITS), dtype=np.float32)
+        self.axes[terms] = axes * idf[:, None]
+        self.squares = np.zeros(vocabulary, dtype=np.float32)
+        self.squares[terms] = idf**2
+        self.medians = np.zeros(1 << TOPIC_BITS, dtype=np.float32)
+        places = np.array([self._place(t) for t in sample]).reshape(-1, TOPIC_BITS)
+        nodes = np.ones(len(sample), dtype=np.int64)
+        for bit in range(TOPIC_BITS):
+            for node in np.unique(nodes):
+                self.medians[node] = np.median(places[nodes == node, bit])
+            nodes = 2 * nodes + (places[:, bit] > self.medians[nodes])
+
+    def _place(self, terms: np.ndarray) -> np.ndarray:
+        return self.axes[terms].sum(axis=0) / np.sqrt(max(self.squares[terms].sum(), 1e-9))
+
+    def __call__(self, terms: np.ndarray) -> int:
+        node = 1
+        for at in self._place(terms):
+            node = 2 * node + int(at > self.medians[node])
+        return node
+
+
+def fitted_topics(docs: DataFrame, tokenizer: str) -> Topics:
+    """Topics from a sample of about ``SAMPLED_DOCS`` documents."""
+
+    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode_text = encoder(tokenizer).encode_ordinary
+        for batch in batches:
+            yield pd.DataFrame({"terms": [np.unique(encode_text(t or "")).astype("<u4").tobytes() for t in batch["text"]]})
+
+    share = min(1.0, SAMPLED_DOCS / max(docs.count(), 1))
+    rows = docs.select("text").sample(share, seed=5).mapInPandas(terms, "terms binary").collect()
+    return Topics([np.frombuffer(r.terms, "<u4") for r in rows], encoder(tokenizer).n_vocab)
+
+
+def sketch(ids: np.ndarray) -> int:
+    """The least hash of two ids in a row, which most nearly equal texts share."""
+    if len(ids) < 2:
+        return 0
+    pairs = (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:]
+    pairs *= np.uint64(0x9E3779B97F4A7C15)
+    pairs ^= pairs >> np.uint64(29)
+    pairs *= np.uint64(0xBF58476D1CE4E5B9)
+    return int(pairs.min() >> np.uint64(1))
+
+
+def tokenised(docs: DataFrame, tokenizer: str, topics: Topics, end: int = END) -> DataFrame:
+    """(place, doc_id, ids, topic, sketch) of every row; ``place`` is unique once stored.
 
     ``ids`` are of type ``id_type`` with ``end`` after them; a NULL or empty text has the end id
-    alone.  ``terms`` are the distinct ids in order and ``counts``, 32-bit, how often each occurs.
+    alone.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,218 +144,160 @@ def tokenised(docs: DataFrame, tokenizer: str, end: int = END) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 ids = np.array([*encode_text(text or ""), end], dtype=kind)
-                terms, counts = np.unique(ids, return_counts=True)
-                rows.append((len(ids), ids.tobytes(), terms.tobytes(), counts.astype("<u4").tobytes()))
-            found = pd.DataFrame(rows, columns=["size", "ids", "terms", "counts"])
+                rows.append((ids.tobytes(), topics(np.unique(ids)), sketch(ids)))
+            found = pd.DataFrame(rows, columns=["ids", "topic", "sketch"])
             found.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
             yield found
 
-    columns = "doc_id long, size long, ids binary, terms binary, counts binary"
-    rows = docs.select("doc_id", "text").mapInPandas(encode, columns)
+    rows = docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, topic int, sketch long")
     return rows.select(F.monotonically_increasing_id().alias("place"), "*")
 
 
-def document_frequencies(tokens: DataFrame, kind: str) -> np.ndarray:
-    """Documents per token id over all of ``tokens``.
+def term_weights(tokens: DataFrame, kind: str) -> tuple[np.ndarray, float]:
+    """The BM25 weight of every id over all of ``tokens``, and the mean number of ids.
 
     Each task adds up its own counts first, so the result has one number per vocabulary entry.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(0, dtype=np.int64)
+        found, docs, size = np.zeros(1 << 16, dtype=np.int64), 0, 0
         for batch in batches:
-            new = np.bincount(np.frombuffer(b"".join(batch["terms"]), kind), minlength=len(found))
-            new[: len(found)] += found
-            found = new
+            for ids in batch["ids"]:
+                terms = np.unique(np.frombuffer(ids, kind))
+                if terms[-1] >= len(found):
+                    found = np.pad(found, (0, int(terms[-1]) + 1 - len(found)))
+                found[terms] += 1
+                size += len(ids) // np.dtype(kind).itemsize
+            docs += len(batch)
         terms = np.flatnonzero(found)
-        yield pd.DataFrame({"term": terms, "n": found[terms]})
+        yield pd.DataFrame({"term": [-2, -1, *terms], "n": [docs, size, *found[terms]]})
 
-    rows = tokens.select("terms").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n"))
+    rows = tokens.select("ids").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n"))
     sums = {r[0]: r[1] for r in rows.collect()}
+    docs, size = sums.pop(-2, 0), sums.pop(-1, 0)
     frequencies = np.zeros(max(sums, default=-1) + 1, dtype=np.int64)
     frequencies[list(sums)] = list(sums.values())
-    return frequencies
+    return np.log1p((docs - frequencies + 0.5) / (frequencies + 0.5)), size / max(docs, 1)
 
 
 class Index:
-    """A BM25 inverted index over a block of documents, given as their terms and counts."""
-
-    def __init__(self, terms: list[np.ndarray], counts: np.ndarray, sizes: np.ndarray, idf: np.ndarray, mean_size: float):
-        self.size = len(terms)
-        owners = np.repeat(np.arange(self.size), [len(t) for t in terms])
-        terms = np.concatenate(terms)
-        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[owners] / mean_size))
+    """A BM25 inverted index over the documents of one shard, given as their ids."""
+
+    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_size: float):
+        self.size = len(docs)
+        found = [np.unique(ids, return_counts=True) for ids in docs]
+        owners = np.repeat(np.arange(self.size), [len(t) for t, _ in found])
+        terms, counts = (np.concatenate(column) for column in zip(*found))
+        longer = K1 * (1 - B + B * np.array([len(ids) for ids in docs]) / mean_size)
+        weights = idf[terms] * counts * (K1 + 1) / (counts + longer[owners])
         order = np.argsort(terms, kind="stable")
         self.owners, self.weights = owners[order], weights[order].astype(np.float32)
         self.starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
         frequencies = np.diff(self.starts)
         common = np.flatnonzero(frequencies > COMMON * self.size)
-        self.column = np.full(len(idf), -1)
-        self.column[common] = np.arange(len(common))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
         self.common = np.zeros((len(common), self.size), dtype=np.float32)
-        columns = np.repeat(self.column, frequencies)
-        dense = columns >= 0
-        self.common[columns[dense], self.owners[dense]] = self.weights[dense]
-
-    def scores(self, queries: list[np.ndarray]) -> np.ndarray:
-        """The BM25 score of every document (column) for each query's distinct terms (row)."""
-        rows = np.repeat(np.arange(len(queries)), [len(q) for q in queries])
-        terms = np.concatenate(queries)
-        columns = self.column[terms]
-        dense = columns >= 0
-        asked = np.zeros((len(queries), len(self.common)), dtype=np.float32)
-        asked[rows[dense], columns[dense]] = 1
-        rows, terms = rows[~dense], terms[~dense]
+        rows = np.repeat(self.row, frequencies)
+        dense = rows >= 0
+        self.common[rows[dense], self.owners[dense]] = self.weights[dense]
+
+    def scores(self, terms: np.ndarray) -> np.ndarray:
+        """The BM25 score of every document for all of the distinct ``terms``."""
+        rows = self.row[terms]
+        terms = terms[rows < 0]
         starts = self.starts[terms]
         lengths = self.starts[terms + 1] - starts
         # All postings of all rarer terms, one after the other.
         at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-        cells = np.repeat(rows * self.size, lengths) + self.owners[at]
-        rare = np.bincount(cells, self.weights[at], len(queries) * self.size)
-        return asked @ self.common + rare.reshape(len(queries), self.size)
-
-
-def best_neighbours(
-    tokens: DataFrame, kind: str, idf: np.ndarray, mean_size: float, seeds: np.ndarray, unused: np.ndarray
-) -> pd.DataFrame:
-    """(seed, place): for each of ``seeds`` the ``FETCHED`` best of the ``unused`` places, best first.
-
-    Both are places in ``tokens``, ``unused`` in order.  All seeds are scored against all unused
-    documents by all their terms.
-    """
-    wanted = tokens.sparkSession.createDataFrame(pa.table({"place": seeds}))
-    found = tokens.select("place", "terms").join(F.broadcast(wanted), "place").toArrow()
-    names = found["place"].to_numpy()
-    queries = [np.frombuffer(t.as_py(), kind).astype(np.int64) for t in found["terms"]]
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = np.full((len(names), FETCHED), -1, dtype=np.int64)
-        scores = np.full((len(names), FETCHED), -np.inf, dtype=np.float32)
-        for block in _blocks(batches, unused):
-            places = block["place"].to_numpy()
-            counts = np.frombuffer(b"".join(block["counts"]), "<u4")
-            terms = [np.frombuffer(t, kind) for t in block["terms"]]
-            index = Index(terms, counts, block["size"].to_numpy(), idf, mean_size)
-            for first in range(0, len(names), BLOCK_SEEDS):
-                part = slice(first, first + BLOCK_SEEDS)
-                new = index.scores(queries[part])
-                top = np.argpartition(-new, min(FETCHED, len(places)) - 1)[:, :FETCHED]
-                both = np.hstack([scores[part], np.take_along_axis(new, top, 1)])
-                merged = np.argsort(-both, kind="stable")[:, :FETCHED]
-                scores[part] = np.take_along_axis(both, merged, 1)
-                best[part] = np.take_along_axis(np.hstack([best[part], places[top]]), merged, 1)
-        row, column = np.nonzero(best >= 0)
-        yield pd.DataFrame({"seed": names[row], "place": best[row, column], "score": scores[row, column]})
-
-    found = tokens.select("place", "size", "terms", "counts").mapInPandas(search, "seed long, place long, score float")
-    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "place"))
-    ranked = found.withColumn("rank", rank).filter(F.col("rank") <= FETCHED)
-    return ranked.toArrow().to_pandas().sort_values(["seed", "rank"])[["seed", "place"]]
-
-
-def _blocks(batches: Iterator[pd.DataFrame], unused: np.ndarray) -> Iterator[pd.DataFrame]:
-    """The rows with ``unused`` places, ``BLOCK_DOCS`` at a time."""
-    waiting, n = [], 0
+        rare = np.bincount(self.owners[at], self.weights[at], self.size)
+        return rare + self.common[rows[rows >= 0]].sum(axis=0)
+
+
+class Filler:
+    """Fills windows shard by shard; the last window of a shard goes on in the next one."""
+
+    def __init__(self, idf: np.ndarray, mean_size: float, window: int):
+        self.idf, self.mean_size, self.window = idf, mean_size, window
+        self.filled = 0
+        self.seed: np.ndarray | None = None
+
+    def order(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """(document, where its first id goes) for each of ``docs``, in the order of packing."""
+        index = Index(docs, self.idf, self.mean_size)
+        unused = np.ones(len(docs), dtype=bool)
+        first = 0
+        while first < len(docs):
+            if self.seed is None:
+                ranked = [first]
+            else:
+                ranked = self._ranked(index.scores(self.seed), unused)
+            for doc in ranked:
+                unused[doc] = False
+                yield doc, self.filled
+                before = self.filled // self.window
+                self.filled += len(docs[doc])
+                if self.seed is None or self.filled // self.window > before:
+                    self.seed = np.unique(docs[doc]) if self.filled % self.window else None
+                    break
+            while first < len(docs) and not unused[first]:
+                first += 1
+
+    @staticmethod
+    def _ranked(scores: np.ndarray, unused: np.ndarray) -> Iterator[int]:
+        """The unused documents by falling score; few are sorted unless more are needed."""
+        left = np.flatnonzero(unused)
+        scores, few = -scores[left], 16
+        if len(left) > few:
+            best = np.argpartition(scores, few)[:few]
+            yield from left[best[np.argsort(scores[best], kind="stable")]].tolist()
+            rest = np.ones(len(left), dtype=bool)
+            rest[best] = False
+            left, scores = left[rest], scores[rest]
+        yield from left[np.argsort(scores, kind="stable")].tolist()
+
+
+def _shards(batches: Iterator[pd.DataFrame], kind: str) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+    names, docs, size = [], [], 0
     for batch in batches:
-        places = batch["place"].to_numpy()
-        at = np.minimum(np.searchsorted(unused, places), len(unused) - 1)
-        batch = batch[unused[at] == places]
-        while len(batch):
-            part, batch = batch.iloc[: BLOCK_DOCS - n], batch.iloc[BLOCK_DOCS - n :]
-            waiting.append(part)
-            n += len(part)
-            if n == BLOCK_DOCS:
-                yield pd.concat(waiting, ignore_index=True)
-                waiting, n = [], 0
-    if waiting:
-        yield pd.concat(waiting, ignore_index=True)
-
-
-def related_chains(
-    sizes: np.ndarray, window: int, chains: int, neighbours: Callable[[np.ndarray, np.ndarray], dict[int, list[int]]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The chain of every document and its first token's place there.
-
-    ``neighbours(seeds, unused)`` has the best unused documents for each seed, best first.
-    Whenever a window is full, the document that reaches into the next one is its seed.
-    """
-    chain, start = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
-    unused = np.ones(len(sizes), dtype=bool)
-    filled, seeds = [0] * chains, [None] * chains
-
-    def lay(doc: int, at: int) -> None:
-        unused[doc] = False
-        chain[doc], start[doc] = at, filled[at]
-        filled[at] += int(sizes[doc])
-
-    while unused.any():
-        free, idle = np.flatnonzero(unused), [c for c in range(chains) if seeds[c] is None]
-        spread = np.unique(np.linspace(0, len(free) - 1, len(idle)).astype(np.int64))
-        for at, doc in zip(idle, free[spread].tolist()):
-            lay(doc, at)
-            seeds[at] = doc if filled[at] % window else None
-        asking = [c for c in range(chains) if seeds[c] is not None]
-        if not asking or not unused.any():
-            continue
-        ranked = neighbours(np.array([seeds[c] for c in asking]), np.flatnonzero(unused))
-        for at in asking:
-            end = (filled[at] // window + 1) * window
-            for doc in ranked[seeds[at]]:
-                if unused[doc]:
-                    lay(doc, at)
-                    if filled[at] >= end:
-                        seeds[at] = doc if filled[at] % window else None
-                        break
-    return chain, start
+        for name, ids in zip(batch["doc_id"].astype("Int64"), batch["ids"]):
+            names.append(name)
+            docs.append(np.frombuffer(ids, kind))
+            size += len(docs[-1])
+            if len(docs) == SHARD_DOCS or size >= SHARD_IDS:
+                yield names, docs
+                names, docs, size = [], [], 0
+    if docs:
+        yield names, docs
 
 
 def pack(tokens: DataFrame, kind: str, window: int = WINDOW) -> DataFrame:
     """Pieces of ``tokens`` laid into sequences of at most ``window`` ids; see ``PIECES``.
 
     ``tokens`` is a stored table of ``tokenised`` rows with ids of type ``kind``; those of the
-    pieces are 32-bit little-endian.  Every id lies in exactly one piece, and at most one
-    sequence is short.
+    pieces are 32-bit little-endian.  Every id lies in exactly one piece.  Each task fills all
+    its sequences but the last.
     """
-    rows = tokens.select("place", "size").toArrow().to_pandas().sort_values("place")
-    places, sizes = rows["place"].to_numpy(), rows["size"].to_numpy()
-    frequencies = document_frequencies(tokens, kind)
-    idf = np.log1p((len(sizes) - frequencies + 0.5) / (frequencies + 0.5))
-    mean_size = sizes.sum() / max(len(sizes), 1)
-
-    def neighbours(seeds: np.ndarray, unused: np.ndarray) -> dict[int, list[int]]:
-        found = best_neighbours(tokens, kind, idf, mean_size, places[seeds], places[unused])
-        ranked = {int(s): [] for s in seeds}
-        for seed, doc in zip(*(np.searchsorted(places, found[c]).tolist() for c in ("seed", "place"))):
-            ranked[seed].append(doc)
-        return ranked
-
-    chains = min(max(1, int(sizes.sum()) // (window * CHAIN_WINDOWS)), MOST_CHAINS)
-    chain, start = related_chains(sizes, window, chains, neighbours)
-    lengths = np.bincount(chain, sizes, chains).astype(np.int64)
-    whole, rest = lengths // window * window, lengths % window
-    # The whole windows of all chains come first, then what is left of each.
-    begin = (np.cumsum(whole) - whole)[chain] + start
-    to_rest = whole[chain] - start
-    rest_begin = whole.sum() + (np.cumsum(rest) - rest)[chain]
+    idf, mean_size = term_weights(tokens, kind)
 
     def laid(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        filler = Filler(idf, mean_size, window)
+        task = TaskContext.get().partitionId() << 33
+        for names, docs in _shards(batches, kind):
             rows = []
-            for doc, name, ids in zip(np.searchsorted(places, batch["place"]), batch["doc_id"].astype("Int64"), batch["ids"]):
-                ids = np.frombuffer(ids, kind)
-                first, size = 0, len(ids)
-                while first < size:
-                    left = int(to_rest[doc]) - first
-                    at = int(begin[doc]) + first if left > 0 else int(rest_begin[doc]) - left
-                    sequence, offset = divmod(at, window)
-                    length = min(window - offset, size - first)
+            for doc, at in filler.order(docs):
+                ids, first = docs[doc], 0
+                while first < len(ids):
+                    sequence, offset = divmod(at + first, window)
+                    length = min(window - offset, len(ids) - first)
                     part = ids[first : first + length].astype("<u4").tobytes()
-                    rows.append((name, first, length, part, size, sequence, offset))
+                    rows.append((names[doc], first, length, part, len(ids), task + sequence, offset))
                     first += length
             pieces = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
             yield pieces.astype({"doc_id": "Int64"})
 
-    return tokens.select("place", "doc_id", "ids").mapInPandas(laid, PIECES)
+    order = ["topic", "sketch", "place"]
+    return tokens.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids").mapInPandas(laid, PIECES)
 
 
 def default_tokenizer() -> str:
@@ -302,7 +308,8 @@ def default_tokenizer() -> str:
 def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Tokenise ``docs`` once, store the ids and pack them."""
     tokenizer = tokenizer or default_tokenizer()
-    return pack(storage.materialize(tokenised(docs, tokenizer), "tokens"), id_type(tokenizer))
+    topics = fitted_topics(docs, tokenizer)
+    return pack(storage.materialize(tokenised(docs, tokenizer, topics), "tokens"), id_type(tokenizer))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,35 +239,45 @@ def test_packing_keeps_every_id(docs, rows):
         assert ids == exact.encode(text or "", add_special_tokens=False).ids + [1]
 
 
-def test_packing_finds_neighbours_anywhere(spark, monkeypatch):
-    monkeypatch.setattr(packing, "BLOCK_DOCS", 8)
+def test_packing_takes_the_best_unused_neighbour(spark, docs):
+    path = packing.default_tokenizer()
+    topics = packing.fitted_topics(docs, path)
+    tokens = packing.storage.materialize(packing.tokenised(docs, path, topics), "tokens")
+    idf, mean_size = packing.term_weights(tokens, "<u2")
+    ids = [np.frombuffer(r.ids, "<u2").tolist() for r in tokens.collect()]
+    assert mean_size == sum(map(len, ids)) / len(ids)
+
+    def score(seed: int, doc: int) -> float:
+        counts, found = Counter(ids[doc]), 0.0
+        for term in set(ids[seed]) & set(counts):
+            n = sum(term in other for other in holders)
+            rarity = np.log(1 + (len(ids) - n + 0.5) / (n + 0.5))
+            found += rarity * counts[term] * 2.2 / (counts[term] + 1.2 * (0.25 + 0.75 * len(ids[doc]) / mean_size))
+        return found
+
+    holders = [set(i) for i in ids]
+    # In windows of two ids nearly every document is the seed for the one that follows.
+    order = [doc for doc, _ in packing.Filler(idf, mean_size, 2).order([np.array(i, dtype="<u2") for i in ids])]
+    place = 0
+    assert sorted(order) == list(range(len(ids)))
+    for k, doc in enumerate(order[:-1]):
+        place += len(ids[doc])
+        if place % 2:
+            rest = [score(doc, other) for other in order[k + 1 :]]
+            assert rest[0] >= max(rest) - 1e-3
+
+
+def test_packing_puts_related_documents_in_one_shard(spark):
     rng = random.Random(4)
-    # Made-up pairs: each shares words of its own, beside a word that only one of them has.
-    topics = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(40)]
-    texts = [f"{w[::-1]} {side} " + f"{w} " * 20 for side in ("left", "right") for w in topics]
-    tokens = packing.tokenised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5), packing.default_tokenizer())
-    tokens = packing.storage.materialize(tokens, "tokens")
-    rows = {r.place: r.doc_id for r in tokens.select("place", "doc_id").collect()}
-    places = np.array(sorted(rows))
-    idf = np.log1p((80 - (n := packing.document_frequencies(tokens, "<u2")) + 0.5) / (n + 0.5))
-    seeds = np.array([p for p in places if rows[p] < 40])
-    others = np.array([p for p in places if rows[p] >= 40])
-    got = packing.best_neighbours(tokens, "<u2", idf, 100.0, seeds, others).groupby("seed").place.first()
-    assert {rows[s]: rows[p] for s, p in got.items()} == {i: i + 40 for i in range(40)}
-
-
-def test_packing_compares_all_terms(spark):
-    # Made-up texts: the seed has many odd words that no other text has, and shares commoner ones with one.
-    rng = random.Random(6)
-    odd = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(60))
-    shared = "river stone bridge water mountain forest"
-    texts = [f"{odd} {shared}", "market price trade money bank office"] + [shared.split()[i % 6] for i in range(12)] + [shared]
-    tokens = packing.tokenised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.default_tokenizer())
-    tokens = packing.storage.materialize(tokens, "tokens")
-    rows = {r.doc_id: r.place for r in tokens.select("place", "doc_id").collect()}
-    idf = np.log1p((15 - (n := packing.document_frequencies(tokens, "<u2")) + 0.5) / (n + 0.5))
-    got = packing.best_neighbours(tokens, "<u2", idf, 20.0, np.array([rows[0]]), np.array(sorted(rows[i] for i in range(1, 15))))
-    assert got.place.iloc[0] == rows[14]
+    # Made-up texts: each base text has an edited copy far away in the table.
+    texts = [prose(rng, 120) for _ in range(300)]
+    edited = [t.replace(" ", " well ", 1) for t in texts]
+    table = spark.createDataFrame(list(enumerate(texts + edited)), "doc_id long, text string")
+    path = packing.default_tokenizer()
+    rows = packing.tokenised(table, path, packing.fitted_topics(table, path)).orderBy("topic", "sketch").collect()
+    place = {r.doc_id: i for i, r in enumerate(rows)}
+    near = sum(abs(place[i] - place[i + 300]) <= 2 for i in range(300))
+    assert near > 240
 
 
 def test_pipeline_on_empty_and_odd_tables(spark, docs, data_root):

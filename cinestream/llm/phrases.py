@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,9 @@ BEST = 2000
 UNKNOWN_LANG = "und"
 
 #: Bytes of text that a task counts at a time.
-SLICE = 1 << 23
+SLICE = 1 << 21
+#: Languages whose texts wait side by side until there is enough to count.
+MOST_LANGS = 16
 #: The bitmap of frequent pairs has 2 to this power bits (8 MB).  Pairs that share a bit with a
 #: frequent one are counted in vain; results are the same.
 PAIR_BITS = 26
@@ -44,23 +46,41 @@ FOLDED = bytes(
 )
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """(lang, distinct words, place of every word among them) of parts of the text.
-
-    Place 0 is a full stop and stands between pieces.  Parts end where pieces do.
-    """
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """(lang, folded text) in parts of about ``SLICE`` bytes; parts end where pieces do."""
+    waiting: dict[str, list[bytes]] = defaultdict(list)
+    sizes: dict[str, int] = defaultdict(int)
     for batch in batches:
-        for lang, texts in batch.groupby(batch["lang"].fillna(UNKNOWN_LANG))["text"]:
-            data = b".".join((t or "").encode() for t in texts).translate(FOLDED)
+        for lang, text in zip(batch["lang"], batch["text"]):
+            lang, data = UNKNOWN_LANG if lang.as_py() is None else lang.as_py(), (text.as_py() or "").encode().translate(FOLDED)
             start = 0
             while start < len(data):
-                end = data.find(b".", start + SLICE)
+                end = len(data) if len(data) - start <= 2 * SLICE else data.find(b".", start + SLICE)
                 end = len(data) if end < 0 else end
-                places = defaultdict(count().__next__)
-                found = [b".", *data[start:end].replace(b".", b" . ").split(), *[b"."] * LONGEST]
-                codes = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
-                yield lang, list(places), codes
+                waiting[lang].append(data[start:end])
+                sizes[lang] += end - start
                 start = end
+                if sizes[lang] >= SLICE:
+                    yield lang, b".".join(waiting.pop(lang))
+                    sizes[lang] = 0
+            if len(waiting) > MOST_LANGS:
+                fullest = max(waiting, key=sizes.__getitem__)
+                yield fullest, b".".join(waiting.pop(fullest))
+                sizes.pop(fullest)
+    yield from ((lang, b".".join(parts)) for lang, parts in waiting.items())
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """(lang, distinct words, place of every word among them) of parts of the text.
+
+    Place 0 is a full stop and stands between pieces.
+    """
+    for lang, data in _texts(batches):
+        places = defaultdict(count().__next__)
+        found = [b".", *data.replace(b".", b" . ").split(), *[b"."] * LONGEST]
+        codes = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
+        del found
+        yield lang, list(places), codes
 
 
 def _pair_hashes(lang: str, words: list[bytes], codes: np.ndarray) -> np.ndarray:
@@ -80,15 +100,19 @@ def words_and_pairs(docs: DataFrame, min_count: int) -> DataFrame:
     A row without word and pair has the number of all words of ``lang``.
     """
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["lang", "word", "pair", "n"]
         for lang, words, codes in _slices(batches):
             n = np.bincount(codes)[1:]
-            names = [w.decode() for w in words[1:]]
-            yield pd.DataFrame({"lang": lang, "word": [None, *names], "pair": None, "n": [n.sum(), *n]})
-            pairs, n = np.unique(_pair_hashes(lang, words, codes), return_counts=True)
-            yield pd.DataFrame({"lang": None, "word": None, "pair": pairs, "n": n})[pairs >= 0]
+            found = pa.array([None, *(w.decode() for w in words[1:])], pa.string())
+            langs = pa.array([lang] * len(found), pa.string())
+            yield pa.RecordBatch.from_arrays([langs, found, pa.nulls(len(found), pa.int32()), pa.array([n.sum(), *n], pa.int64())], names)
+            pairs = _pair_hashes(lang, words, codes)
+            pairs, n = np.unique(pairs[pairs >= 0], return_counts=True)
+            empty = pa.nulls(len(pairs), pa.string())
+            yield pa.RecordBatch.from_arrays([empty, empty, pa.array(pairs.astype(np.int32)), pa.array(n)], names)
 
-    rows = docs.select("lang", "text").mapInPandas(counted, "lang string, word string, pair int, n long")
+    rows = docs.select("lang", "text").mapInArrow(counted, "lang string, word string, pair int, n long")
     sums = rows.groupBy("lang", "word", "pair").agg(F.sum("n").alias("n"))
     return storage.materialize(sums.filter((F.col("n") >= min_count) | (F.col("word").isNull() & F.col("pair").isNull())), "words")
 
@@ -109,7 +133,7 @@ def phrase_graph(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _slices(batches):
             pairs = _pair_hashes(lang, words, codes)
             linked = (pairs >= 0) & ((shared.value[pairs >> 6] >> (pairs & 63)) & 1 == 1)
@@ -125,9 +149,10 @@ def phrase_graph(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             rows = np.stack([left >> 32, left & 0xFFFFFFFF, right >> 32, right & 0xFFFFFFFF], axis=1)
             names = [w.decode() for w in words]
             phrases = [" ".join([names[w] for w in row if w]) for row in rows.tolist()]
-            yield pd.DataFrame({"lang": lang, "phrase": phrases, "size": (rows > 0).sum(axis=1), "n": n})
+            columns = [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.string()), pa.array((rows > 0).sum(axis=1), pa.int32()), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
-    rows = docs.select("lang", "text").mapInPandas(edges, "lang string, phrase string, size int, n long")
+    rows = docs.select("lang", "text").mapInArrow(edges, "lang string, phrase string, size int, n long")
     return rows.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cinestream.plans import models
+from cinestream.plans import models, segments
 from cinestream.sources.tables import read_table
 
 
@@ -79,3 +79,33 @@ def test_prediction_beats_plain_biases(spark, sf_dir):
         F.sqrt(F.avg((F.col("b") - F.col("rating")) ** 2)),
     ).first()
     assert ours < base
+
+
+def test_segments_predict_film_choices(spark, sf_dir, tmp_path):
+    train, test = (part.cache() for part in models.split_current(spark, sf_dir))
+    placed = segments.member_segments(spark, sf_dir).cache()
+    active = segments.active_ratings(train).select("user_id").distinct()
+    assert placed.count() == active.count() == placed.join(active, "user_id").count()
+    numbers = sorted(r.segment for r in placed.select("segment").distinct().collect())
+    assert 2 <= len(numbers) <= 10 and numbers == list(range(1, len(numbers) + 1))
+
+    def hit_rate(segment_of):
+        rated = train.join(segment_of, "user_id").groupBy("segment", "film_id").count()
+        place = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("count"), "film_id"))
+        shelf = rated.withColumn("place", place).filter("place <= 100")
+        asked = test.join(segment_of, "user_id")
+        return asked.join(shelf, ["segment", "film_id"], "left_semi").count() / asked.count()
+
+    assert hit_rate(placed) >= 1.2 * hit_rate(placed.withColumn("segment", F.lit(1)))
+
+
+def test_new_members_are_placed_by_a_kept_model(spark, tmp_path):
+    # Made-up ratings: two groups of members with films of their own.
+    rated = [(u, 100 * (u % 2) + f) for u in range(40) for f in range(u % 5, u % 5 + 12)]
+    path = str(tmp_path / "model")
+    segments.train_segments(spark.createDataFrame(rated, "user_id long, film_id long"), path, 2)
+    new = spark.createDataFrame([(50, 3), (50, 4), (51, 103), (51, 105), (52, 999)], "user_id long, film_id long")
+    got = {r.user_id: r.segment for r in segments.place(new, spark.read.parquet(path)).collect()}
+    assert {got[50], got[51]} == {1, 2} and got[52] in (1, 2)
+    segments.train_segments(new.filter("false"), path)
+    assert segments.place(new, spark.read.parquet(path)).collect() == []

@@ -151,13 +151,13 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them."""
-    of, copies, each = spare_names(docs, "of", "copies", "each")
-    taken = (
-        mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(copies))
-        .withColumnRenamed("doc_id", of)
-    )
+    of, origin, copies, each = spare_names(docs, "of", "origin", "copies", "each")
+    # Rows that repeat an id within a source are taken alike.
+    taken = mix(docs).filter("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias(copies))
+    taken = taken.withColumnsRenamed({"doc_id": of, "source": origin})
+    same = F.col("doc_id").eqNullSafe(F.col(of)) & F.col("source").eqNullSafe(F.col(origin))
     return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col(of)))
+        docs.join(taken, same)
         .withColumn(each, F.explode(F.sequence(F.lit(1), F.col(copies))))
         .select(*docs.columns)
     )

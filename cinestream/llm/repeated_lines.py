@@ -1,12 +1,16 @@
-"""Repeated passages removed by hashing lines and the sentences in them.
+"""Repeated lines and passages removed by hashing lines and the sentences in them.
 
 Each unit is normalised and hashed, and only digests travel.  The first occurrence, by document
-and place, stays; later ones go if they stand in a long enough run of repeated units, so that
-stock phrases and short headings stay everywhere.  Removed spans keep their original offsets.
+and place, stays.  Later ones of a whole line go.  Later ones of sentences go if they stand in a
+long enough run, so that a passage is found inside other lines too, while a stock sentence within
+a line stays.  Removed spans keep their original offsets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +23,19 @@ UNIT = r"[^\n]*?(?:[.!?]+[ \t]+|\n\s*|$)"
 MIN_RUN_WORDS = 25
 
 
-def units(text: str = "text") -> Column:
+def lines(text: str = "text") -> Column:
+    """The lines of a text with their line breaks, which together are the text."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)"), "")
+
+
+def sentences(text: str = "text") -> Column:
     """The lines and sentences of a text, which together are the text; none if NULL or empty."""
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0))
     return F.array_remove(found, "")
 
 
-def repeated_runs(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """(doc_id, body, runs): per document the unit ranges ``[start, end]`` to remove.
+def repeated_runs(docs: DataFrame, units: Column, min_run_words: int) -> DataFrame:
+    """(doc_id, body, runs): per document the ranges ``[start, end]`` of ``units`` to remove.
 
     Units are equal if they have the same letters and digits in lower case.  ``body`` is a hash
     of the text: a document is its id with its text, so rows that repeat both are one document.
@@ -34,7 +43,7 @@ def repeated_runs(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS) -> DataFr
     """
     plain = F.trim(F.regexp_replace(F.lower("unit"), r"[^\p{L}\p{M}\p{N}]+", " "))
     hashed = storage.materialize(
-        docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(units()).alias("place", "unit"))
+        docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(units).alias("place", "unit"))
         .filter(F.length(plain) > 0)
         .select(
             "doc_id",
@@ -72,52 +81,63 @@ def repeated_runs(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS) -> DataFr
     )
 
 
-def without_repeats(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS) -> DataFrame:
+def _spans(docs: DataFrame, units: Column, min_run_words: int, name: str) -> DataFrame:
+    """``docs`` with ``name``: the (start, length) of its repeated runs of ``units`` in characters."""
+    runs = repeated_runs(docs, units, min_run_words).select(F.col("doc_id").alias("of"), F.col("body").alias("b"), "runs")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("b"))
+
+    def size(first: Column | int, n: Column) -> Column:
+        return F.char_length(F.array_join(F.slice("units", first, n), ""))
+
+    spans = F.transform("runs", lambda r: F.struct(size(F.lit(1), r.start).alias("start"), size(r.start + 1, r.end - r.start + 1).alias("length")))
+    found = docs.join(runs, same, "left").withColumn("units", F.when(F.col("runs").isNotNull(), units))
+    return found.withColumn(name, spans).drop("of", "b", "runs", "units")
+
+
+def _cut(text: str | None, spans: list[tuple[int, int]]) -> tuple[str | None, list[dict[str, int]]]:
+    """``text`` without ``spans``, which may overlap, and the spans taken out."""
+    removed, kept, at = [], [], 0
+    for start, length in sorted(spans):
+        end = start + length
+        if removed and start <= at:
+            removed[-1]["length"] = max(at, end) - removed[-1]["start"]
+        else:
+            kept.append(text[at:start])
+            removed.append({"start": start, "length": length})
+        at = max(at, end)
+    return (text if text is None or not removed else "".join([*kept, text[at:]])), removed
+
+
+def without_repeats(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS, min_line_words: int = 1) -> DataFrame:
     """(doc_id, text, n_removed, removed) for every row of ``docs``.
 
-    ``removed`` lists the spans taken out as (start, length) in characters of the original
-    text; ``n_removed`` is their total length.  Other texts, NULL and empty ones too, stay as
-    they are.
+    Later occurrences go: of lines in runs of ``min_line_words`` or more, and of sentences in runs
+    of ``min_run_words`` or more.  ``removed`` lists the spans taken out as (start, length) in
+    characters of the original text; ``n_removed`` is their total length.  Other texts, NULL and
+    empty ones too, stay as they are.
     """
-    runs = repeated_runs(docs, min_run_words).select(F.col("doc_id").alias("of"), F.col("body").alias("b"), "runs")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("body"))
-    joined = texts.join(
-        runs, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("body") == F.col("b")), "left"
-    ).withColumn("units", F.when(F.col("runs").isNotNull(), units()))
-
-    def upto(n: Column) -> Column:
-        return F.array_join(F.slice("units", F.lit(1), n), "")
-
-    spans = F.transform(
-        "runs",
-        lambda r: F.struct(
-            F.char_length(upto(r.start)).alias("start"),
-            F.char_length(F.array_join(F.slice("units", r.start + 1, r.end - r.start + 1), "")).alias("length"),
-        ),
-    )
-    # What stays lies between the end of one run and the start of the next.
-    kept = F.array_join(
-        F.transform(
-            F.arrays_zip(
-                F.concat(F.array(F.lit(0)), F.transform("runs", lambda r: r.end + 1)).alias("from"),
-                F.concat(F.transform("runs", lambda r: r.start), F.array(F.size("units"))).alias("to"),
-            ),
-            lambda k: F.array_join(F.slice("units", k["from"] + 1, k["to"] - k["from"]), ""),
-        ),
-        "",
-    )
-    return joined.select(
-        "doc_id",
-        F.when(F.col("runs").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce(spans, F.array().cast("array<struct<start:int,length:int>>")).alias("removed"),
-    ).select(
-        "doc_id",
-        "text",
-        F.aggregate("removed", F.lit(0), lambda n, s: n + s.length).alias("n_removed"),
-        "removed",
-    )
+    found = _spans(docs.select("doc_id", "text"), lines(), min_line_words, "by_line")
+    found = _spans(found, sentences(), min_run_words, "by_sentence")
+    none = F.array().cast("array<struct<start:int,length:int>>")
+    spans = F.concat(F.coalesce("by_line", none), F.coalesce("by_sentence", none))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [_cut(text, [(s["start"], s["length"]) for s in own]) for text, own in zip(batch["text"], batch["spans"])]
+            removed = [spans for _, spans in rows]
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"].astype("Int64"),
+                    "text": [text for text, _ in rows],
+                    "n_removed": [sum(s["length"] for s in spans) for spans in removed],
+                    "removed": removed,
+                }
+            )
+
+    schema = "doc_id long, text string, n_removed int, removed array<struct<start:int,length:int>>"
+    return found.select("doc_id", "text", spans.alias("spans")).mapInPandas(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier place of the corpus has."""
+    """Every document without the lines and passages that an earlier place of the corpus has."""
     return without_repeats(read_table(spark, data_dir, "documents"))

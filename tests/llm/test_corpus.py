@@ -84,6 +84,14 @@ def test_mix_meets_targets(docs, rows):
     assert {(r.doc_id, r.copies) for r in mixing.mix(docs).collect()} == {(r.doc_id, r.copies) for r in got}
 
 
+def test_sources_that_share_ids_stay_apart(spark):
+    rows = [(i, "word " * 10, "en", source, 0) for i in range(300) for source in ("a", "b", "c")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    wanted = {r.source: r.target for r in mixing.mix(docs).select("source", "target").distinct().collect()}
+    taken = Counter(r.source for r in mixing.mixed_documents(spark, docs, "").collect())
+    assert all(abs(10 * taken[s] - wanted[s]) <= 10 for s in "abc")
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     prints = {i: simhash.fingerprint(t) for i, t, *_ in rows}
     root = {i: i for i in prints}
@@ -169,12 +177,33 @@ def test_repeated_strings_match_brute_force(docs, rows, monkeypatch, most):
 def test_repeated_passages_keep_the_first(spark):
     passage = "\n".join(f"Line {w} of a passage that is repeated here word for word." for w in "one two three four".split())
     docs = spark.createDataFrame([(1, f"First.\n{passage}\nEnd."), (2, f"Other start.\n{passage.upper()}\nOther end."), (3, None), (4, "First.\nNo passage.")], "doc_id long, text string")
-    got = {r.doc_id: r for r in repeated_lines.without_repeats(docs).collect()}
+    got = {r.doc_id: r for r in repeated_lines.without_repeats(docs, min_line_words=25).collect()}
     assert got[1].n_removed == got[3].n_removed == got[4].n_removed == 0
     assert got[2].text == "Other start.\nOther end." and got[3].text is None
     assert [tuple(s) for s in got[2].removed] == [(13, len(passage) + 1)]
 
 
+def test_no_earlier_line_is_left(spark):
+    rng = random.Random(12)
+    # Made-up texts of a few lines each, some of them blank, in other case or with other marks.
+    stock = ["One line.", "ONE line!", "Two. Sentences here.", "", " - ", "Ünder", "ünder", "x" * 300, "Last"]
+    texts = ["\n".join(rng.choices(stock, k=rng.randrange(1, 9))) for _ in range(60)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r for r in repeated_lines.without_repeats(docs).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        kept = []
+        for line in (text or "").splitlines(keepends=True):
+            key = "".join(c if c.isalnum() else " " for c in line.lower()).split()
+            if not key or tuple(key) not in seen:
+                kept.append(line)
+            seen.add(tuple(key))
+        assert got[i].text == (None if text is None else "".join(kept))
+        spans = [range(s.start, s.start + s.length) for s in got[i].removed]
+        gone = {c for s in spans for c in s}
+        assert "".join(c for k, c in enumerate(text or "") if k not in gone) == "".join(kept) and len(gone) == got[i].n_removed
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a", "same"), (2, "http://b", "same"), (3, None, None), (4, "http://d", ""), (5, "http://e", "é" * 9999)]
     path = str(tmp_path / "archives")

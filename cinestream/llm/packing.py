@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,13 +39,17 @@ TOPIC_BITS = 8
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: The same for texts in which no run of blanks precedes a word; without look-ahead it is much faster.
+PLAIN_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+BLANKS = re.compile(r"\s\s\S")
+
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoder(path: str, split: str = SPLIT) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a ``tokenizers`` JSON file, loaded once per process.
 
     Its ids are those of the ``tokenizers`` library with special tokens read as plain text, at
@@ -58,7 +63,12 @@ def encoder(path: str) -> tiktoken.Encoding:
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+def encoded(text: str, path: str) -> list[int]:
+    """The ids of ``text`` without special tokens."""
+    return encoder(path, SPLIT if BLANKS.search(text) else PLAIN_SPLIT).encode_ordinary(text)
 
 
 def id_type(tokenizer: str) -> str:
@@ -111,9 +121,8 @@ def fitted_topics(docs: DataFrame, tokenizer: str) -> Topics:
     """Topics from a sample of about ``SAMPLED_DOCS`` documents."""
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_text = encoder(tokenizer).encode_ordinary
         for batch in batches:
-            yield pd.DataFrame({"terms": [np.unique(encode_text(t or "")).astype("<u4").tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"terms": [np.unique(encoded(t or "", tokenizer)).astype("<u4").tobytes() for t in batch["text"]]})
 
     share = min(1.0, SAMPLED_DOCS / max(docs.count(), 1))
     rows = docs.select("text").sample(share, seed=5).mapInPandas(terms, "terms binary").collect()
@@ -139,11 +148,11 @@ def tokenised(docs: DataFrame, tokenizer: str, topics: Topics, end: int = END) -
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_text, kind = encoder(tokenizer).encode_ordinary, id_type(tokenizer)
+        kind = id_type(tokenizer)
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = np.array([*encode_text(text or ""), end], dtype=kind)
+                ids = np.array([*encoded(text or "", tokenizer), end], dtype=kind)
                 rows.append((ids.tobytes(), topics(np.unique(ids)), sketch(ids)))
             found = pd.DataFrame(rows, columns=["ids", "topic", "sketch"])
             found.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
@@ -186,7 +195,8 @@ class Index:
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_size: float):
         self.size = len(docs)
         found = [np.unique(ids, return_counts=True) for ids in docs]
-        owners = np.repeat(np.arange(self.size), [len(t) for t, _ in found])
+        self.terms = [terms for terms, _ in found]
+        owners = np.repeat(np.arange(self.size), [len(t) for t in self.terms])
         terms, counts = (np.concatenate(column) for column in zip(*found))
         longer = K1 * (1 - B + B * np.array([len(ids) for ids in docs]) / mean_size)
         weights = idf[terms] * counts * (K1 + 1) / (counts + longer[owners])
@@ -201,9 +211,15 @@ class Index:
         rows = np.repeat(self.row, frequencies)
         dense = rows >= 0
         self.common[rows[dense], self.owners[dense]] = self.weights[dense]
+        self.wanted = np.arange(self.size)
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Score only the documents ``wanted`` from now on, some of those scored so far."""
+        self.common = np.compress(np.isin(self.wanted, wanted, assume_unique=True), self.common, axis=1)
+        self.wanted = wanted
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
-        """The BM25 score of every document for all of the distinct ``terms``."""
+        """The BM25 score of every document in ``wanted`` for all of the distinct ``terms``."""
         rows = self.row[terms]
         terms = terms[rows < 0]
         starts = self.starts[terms]
@@ -211,7 +227,7 @@ class Index:
         # All postings of all rarer terms, one after the other.
         at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
         rare = np.bincount(self.owners[at], self.weights[at], self.size)
-        return rare + self.common[rows[rows >= 0]].sum(axis=0)
+        return rare[self.wanted] + self.common[rows[rows >= 0]].sum(axis=0)
 
 
 class Filler:
@@ -231,30 +247,33 @@ class Filler:
             if self.seed is None:
                 ranked = [first]
             else:
-                ranked = self._ranked(index.scores(self.seed), unused)
+                left = np.flatnonzero(unused[index.wanted])
+                if 4 * len(left) < 3 * len(index.wanted):
+                    index.keep(index.wanted[left])
+                    left = np.arange(len(left))
+                ranked = self._ranked(index.scores(self.seed)[left], index.wanted[left])
             for doc in ranked:
                 unused[doc] = False
                 yield doc, self.filled
                 before = self.filled // self.window
                 self.filled += len(docs[doc])
                 if self.seed is None or self.filled // self.window > before:
-                    self.seed = np.unique(docs[doc]) if self.filled % self.window else None
+                    self.seed = index.terms[doc] if self.filled % self.window else None
                     break
             while first < len(docs) and not unused[first]:
                 first += 1
 
     @staticmethod
-    def _ranked(scores: np.ndarray, unused: np.ndarray) -> Iterator[int]:
-        """The unused documents by falling score; few are sorted unless more are needed."""
-        left = np.flatnonzero(unused)
-        scores, few = -scores[left], 16
-        if len(left) > few:
-            best = np.argpartition(scores, few)[:few]
-            yield from left[best[np.argsort(scores[best], kind="stable")]].tolist()
-            rest = np.ones(len(left), dtype=bool)
+    def _ranked(scores: np.ndarray, docs: np.ndarray) -> Iterator[int]:
+        """``docs`` by falling score; few are sorted unless more are needed."""
+        few = 16
+        if len(docs) > few:
+            best = np.argpartition(-scores, few)[:few]
+            yield from docs[best[np.argsort(-scores[best], kind="stable")]].tolist()
+            rest = np.ones(len(docs), dtype=bool)
             rest[best] = False
-            left, scores = left[rest], scores[rest]
-        yield from left[np.argsort(scores, kind="stable")].tolist()
+            docs, scores = docs[rest], scores[rest]
+        yield from docs[np.argsort(-scores, kind="stable")].tolist()
 
 
 def _shards(batches: Iterator[pd.DataFrame], kind: str) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:

@@ -44,17 +44,19 @@ def repeated_runs(docs: DataFrame, units: Column, min_run_words: int) -> DataFra
     plain = F.trim(F.regexp_replace(F.lower("unit"), r"[^\p{L}\p{M}\p{N}]+", " "))
     hashed = storage.materialize(
         docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(units).alias("place", "unit"))
-        .filter(F.length(plain) > 0)
         .select(
             "doc_id",
             "body",
             "place",
-            word_count(F.col("unit")).cast("int").alias("words"),
+            # What has a letter or digit has a word, so a run of one word or more needs no count.
+            (word_count(F.col("unit")) if min_run_words > 1 else F.lit(1)).cast("int").alias("words"),
             F.xxhash64(plain).alias("h1"),
             F.xxhash64(F.lit("second"), plain).alias("h2"),
         ),
         "units",
     )
+    # Units without letters and digits are left out here: before, each text would be normalised twice.
+    hashed = hashed.filter(F.col("h1") != F.xxhash64(F.lit("")))
     at = F.struct("doc_id", "body", "place")
     # Stored, so that the join can split the rows of a very common unit over many tasks.
     firsts = storage.materialize(

@@ -110,17 +110,19 @@ def _cut(text: str | None, spans: list[tuple[int, int]]) -> tuple[str | None, li
     return (text if text is None or not removed else "".join([*kept, text[at:]])), removed
 
 
-def without_repeats(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS, min_line_words: int = 1) -> DataFrame:
+def without_repeats(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS, min_line_words: int | None = 1) -> DataFrame:
     """(doc_id, text, n_removed, removed) for every row of ``docs``.
 
     Later occurrences go: of lines in runs of ``min_line_words`` or more, and of sentences in runs
-    of ``min_run_words`` or more.  ``removed`` lists the spans taken out as (start, length) in
+    of ``min_run_words`` or more.  With ``min_line_words`` None only the latter go, which spares short
+    stock lines.  ``removed`` lists the spans taken out as (start, length) in
     characters of the original text; ``n_removed`` is their total length.  Other texts, NULL and
     empty ones too, stay as they are.
     """
-    found = _spans(docs.select("doc_id", "text"), lines(), min_line_words, "by_line")
-    found = _spans(found, sentences(), min_run_words, "by_sentence")
     none = F.array().cast("array<struct<start:int,length:int>>")
+    found = docs.select("doc_id", "text")
+    found = found.withColumn("by_line", none) if min_line_words is None else _spans(found, lines(), min_line_words, "by_line")
+    found = _spans(found, sentences(), min_run_words, "by_sentence")
     spans = F.concat(F.coalesce("by_line", none), F.coalesce("by_sentence", none))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,5 +143,9 @@ def without_repeats(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS, min_lin
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and passages that an earlier place of the corpus has."""
-    return without_repeats(read_table(spark, data_dir, "documents"))
+    """Every document without the passages that an earlier place of the corpus has.
+
+    Short stock lines stay: they stand in about every third document that has nothing else in
+    common with others, and are a tenth of all repeated text.
+    """
+    return without_repeats(read_table(spark, data_dir, "documents"), min_line_words=None)

@@ -145,7 +145,7 @@ def without_repeats(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS, min_lin
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier place of the corpus has.
 
-    Short stock lines stay: they stand in about every third document that has nothing else in
-    common with others, and are a tenth of all repeated text.
+    Short stock lines stay: they are a small part of all repeated text, but many documents have
+    one and nothing else in common with others.
     """
     return without_repeats(read_table(spark, data_dir, "documents"), min_line_words=None)

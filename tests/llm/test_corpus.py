@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -137,6 +138,14 @@ def test_pseudonyms_keep_form_and_link_values():
     assert pseudonyms.pseudonymised(None, permute) == (None, [])
 
 
+def test_long_unbroken_words_take_linear_time():
+    permute = pseudonyms.Permutation(b"key made up for this test")
+    start = time.monotonic()
+    text = "ab7c" * 250_000
+    assert pseudonyms.pseudonymised(text, permute) == (text, [])
+    assert time.monotonic() - start < 30
+
+
 @pytest.mark.parametrize(
     "kind, value, before, after",
     # Published sample numbers in sentences made up for this test.

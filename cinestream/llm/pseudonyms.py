@@ -50,7 +50,8 @@ class Permutation:
             return value
         half = max(1, ((limit - 1).bit_length() + 1) // 2)
         mask = (1 << half) - 1
-        label = f"{kind}:{limit}:".encode()
+        # Python writes only numbers of some thousand digits in decimal.
+        label = f"{kind}:{limit if limit.bit_length() < 4096 else hex(limit)}:".encode()
         while True:
             left, right = value >> half, value & mask
             for i in range(ROUNDS):
@@ -66,9 +67,10 @@ class Permutation:
     def _mix(self, label: bytes, step: int, half: int, mask: int) -> int:
         size = (mask.bit_length() + 7) // 8
         message = label + bytes([step]) + half.to_bytes(size, "big")
-        digest = hmac.digest(self.key, message, "sha512")
+        first = hmac.digest(self.key, message, "sha512")
+        digest = bytearray(first)
         while len(digest) < size:
-            digest += hmac.digest(self.key, message + digest[-64:], "sha512")
+            digest += hmac.digest(self.key, first + digest[-64:], "sha512")
         return int.from_bytes(digest[:size], "big") & mask
 
 

@@ -141,8 +141,11 @@ def test_pseudonyms_keep_form_and_link_values():
 def test_long_unbroken_words_take_linear_time():
     permute = pseudonyms.Permutation(b"key made up for this test")
     start = time.monotonic()
-    text = "ab7c" * 250_000
+    text, secret = "xy7z" * 250_000, "ab7c" * 250_000
     assert pseudonyms.pseudonymised(text, permute) == (text, [])
+    new, kinds = pseudonyms.pseudonymised(secret, permute)
+    assert kinds == ["secret"] and len(new) == len(secret) and new != secret
+    assert pseudonyms.pseudonym("secret", new, permute, back=True) == secret
     assert time.monotonic() - start < 30
 
 

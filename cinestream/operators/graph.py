@@ -110,6 +110,66 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def core_numbers(adj: DataFrame) -> DataFrame:
+    """``(id, core)``: the greatest k such that the node is in a group whose nodes each have at
+    least k neighbours ``(u, v)`` within the group.
+
+    Every node starts with its number of neighbours and then takes, round after round, the
+    greatest h of which it has h neighbours valued at least h.  That only ever lowers values, and
+    where it stops they are the cores.  A hub's neighbours are counted by value before they meet,
+    at most as many values as its own.  Social graphs need some tens of rounds; a long chain
+    needs half as many as it has nodes.
+    """
+    state = storage.RollingState("cores")
+    cores = state.store(adj.groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("core")))
+    total = None
+    while True:
+        now = cores.agg(F.sum("core")).first()[0]
+        if now == total:
+            return cores
+        total = now
+        own = cores.select(F.col("id").alias("u"), F.col("core").alias("own"))
+        valued = adj.join(cores.withColumnRenamed("id", "v"), "v").join(own, "u")
+        counts = valued.groupBy("u", F.least("core", "own").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("u").orderBy(F.col("value").desc()))
+        lower = counts.select("u", F.least("value", at_least).cast("int").alias("core"))
+        cores = state.store(lower.groupBy(F.col("u").alias("id")).agg(F.max("core").alias("core")))
+
+
+def core_circles(adj: DataFrame) -> DataFrame:
+    """``(id, core, circle)``: with each node's core, the smallest id that it reaches through nodes
+    whose core is at least its own.
+
+    Nodes of equal core that are linked are one circle at any level, so they are merged first.
+    What is left are links between merged groups of different cores.  Such a link holds at every
+    level up to the smaller core; one search for components over all levels settles them together.
+    """
+    adj = storage.materialize(adj.select("u", "v"), "adjacency")
+    cores = storage.materialize(core_numbers(adj), "core_numbers")
+    ends = adj.filter(F.col("u") < F.col("v"))
+    for end in ("u", "v"):
+        ends = ends.join(cores.select(F.col("id").alias(end), F.col("core").alias(f"core_{end}")), end)
+    ends = storage.materialize(ends, "valued_links")
+    level = ends.filter("core_u = core_v").select("u", "v")
+    groups = connected_components(level.unionByName(level.select(F.col("v").alias("u"), F.col("u").alias("v"))), cores)
+    groups = storage.materialize(groups.join(cores, "id").select("id", "core", F.col("component").alias("group")), "groups")
+
+    between = ends.filter("core_u != core_v").select("u", "v", F.least("core_u", "core_v").alias("core"))
+    for end in ("u", "v"):
+        between = between.join(groups.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}")), end)
+    between = between.select("core", "group_u", "group_v").distinct()
+    levels = cores.select(F.col("core").alias("level")).distinct()
+    # The set of levels is small: k nodes at least are needed for a core of k.
+    at = between.join(F.broadcast(levels), F.col("level") <= F.col("core"))
+    links = at.select(F.struct("level", F.col("group_u").alias("id")).alias("u"), F.struct("level", F.col("group_v").alias("id")).alias("v"))
+    links = storage.materialize(links, "links_by_level")
+    found = connected_components(links, nodes_of(links, "u", "v"))
+    circles = found.select(
+        F.col("id.level").alias("core"), F.col("id.id").alias("group"), F.col("component.id").alias("circle")
+    )
+    return groups.join(circles, ["core", "group"], "left").select("id", "core", F.coalesce("circle", "group").alias("circle"))
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame,

@@ -77,10 +77,14 @@ class RollingState:
 
     def store(self, df: DataFrame) -> DataFrame:
         spark = df.sparkSession
+        return spark.read.parquet(self.write(spark, df.write.parquet))
+
+    def write(self, spark: SparkSession, save: Callable[[str], None]) -> str:
+        """Let ``save`` fill a new folder, remove the last version and return the new folder."""
         path = run_dir(spark, self.name)
-        df.write.parquet(path)
+        save(path)
         if self.path:
             old = spark._jvm.org.apache.hadoop.fs.Path(self.path)
             old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
         self.path = path
-        return spark.read.parquet(path)
+        return path

@@ -16,7 +16,7 @@ from cinestream.plans.refresh import RatedFilms
 from cinestream.plans.search import look_up, write_index
 from cinestream.streaming import jobs
 from cinestream.streaming.sinks import batch_folder_sink, read_batches, read_current, run_until_caught_up
-from cinestream.streaming.sources import POST_SCHEMA, stream_source
+from cinestream.streaming.sources import CONTEXT_SCHEMA, POST_SCHEMA, stream_source
 
 
 def test_statistics_follow_every_load(spark):
@@ -103,3 +103,29 @@ def test_late_posts_join_sessions_and_count_in_bursts(spark, tmp_path):
     current = read_current(spark, counts, ["window_start", "hashtag"]).drop("window_end")
     got = {r.window_start.strftime("%H:%M"): (r.n_posts, r.n_before) for r in jobs.hashtag_bursts(current, 1).collect()}
     assert got == {"10:00": (1, 0), "10:30": (1, 1), "11:00": (1, 2), "11:30": (1, 2), "12:00": (2, 2)}
+
+
+def test_context_may_come_before_or_after_its_post(spark, tmp_path):
+    at = dt.datetime(2025, 11, 20, 10)
+
+    def post(i, late):
+        return (i, at, at + dt.timedelta(seconds=late), 5, "en", f"text {late}")
+
+    def sent(i):
+        return (i, f"handle{i}", "", None, None, [])
+
+    # Post 1 comes before its context, post 2 after, post 3 has none and context 4 has no post.
+    batches = [([post(1, 5), post(3, 1)], [sent(2), sent(4)]), ([post(2, 1), post(1, 1), post(3, 9)], [sent(1)])]
+    out = str(tmp_path / "out")
+    for posts, context in batches:
+        spark.createDataFrame(posts, POST_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "posts"))
+        spark.createDataFrame(context, CONTEXT_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "context"))
+        full = jobs.posts_with_context(
+            stream_source(spark, str(tmp_path / "posts"), POST_SCHEMA),
+            stream_source(spark, str(tmp_path / "context"), CONTEXT_SCHEMA),
+        )
+        run_until_caught_up(batch_folder_sink(full, out, f"{out}-state", {"availableNow": True}))
+    got = read_current(spark, out, ["post_id"]).filter("created_at is not null").collect()
+    assert {r.post_id: (r.text, r.author_handle, r.links) for r in got} == {
+        1: ("text 1", "handle1", []), 2: ("text 1", "handle2", []), 3: ("text 1", None, None)
+    }

@@ -1,19 +1,27 @@
 """Item-pair scores: shared genres within a release year, and co-rating statistics.
 
-Co-rating pairs come from a self-join of the rating table on the member: the pairs a member
-contributes are exactly the cells of the item-item product that the result needs.  Per-pair
-sums are pre-aggregated map-side before the shuffle on the pair key, and adaptive execution
-splits a member with a very long rating list across several join tasks.
+Co-rating pairs come from each member's list of ratings.  A list goes to every block of items in
+which the member rated one, and a task sums the pairs of one block over one part of the members.
+So a pair leaves the tasks as a few partial sums instead of a row for every member who rated both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinestream import storage
 from cinestream.operators.dedup import top_k_per_group
 
+# A task sums the pairs of one block of items over one part of the users.  The number of blocks
+# is prime, so that ids with a common step are still dealt to all of them.
+ITEM_BLOCKS, USER_PARTS = 31, 4
+HELD_RATINGS = 4_000_000
+
 
 def shared_genre_pairs(films: DataFrame) -> DataFrame:
     """Films released the same calendar year that share a genre, in both orders, scored by the
@@ -38,30 +46,68 @@ def shared_genre_pairs(films: DataFrame) -> DataFrame:
 def co_rating_stats(ratings: DataFrame, user: str = "user_id", item: str = "film_id", value: str = "rating") -> DataFrame:
     """For every item pair ``a < b`` rated by a common user: ``common_raters``, ``dot``
     (sum of ra * rb) and the sums of squares of each side over the common users."""
-    # The (user, item, value) rows are computed once and written to the shared folder; both
-    # sides of the self-join read that copy.
-    side = storage.materialize(
-        ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(value).cast("double").alias("_r")),
-        "co_rating_side",
+    sums = partial_pair_sums(ratings, user, item, value)
+    totals = [F.sum(c).alias(c) for c in ("common_raters", "dot", "saa", "sbb")]
+    return sums.repartition("a", "b").groupBy("a", "b").agg(*totals)
+
+
+def partial_pair_sums(ratings: DataFrame, user: str = "user_id", item: str = "film_id", value: str = "rating") -> DataFrame:
+    """The columns of :func:`co_rating_stats` with a few rows per pair, which add up to its sums."""
+    rated = ratings.filter(F.col(user).isNotNull() & F.col(item).isNotNull()).select(
+        F.col(user).alias("_u"), F.struct(F.col(item).cast("long").alias("i"), F.col(value).cast("double").alias("r")).alias("_x")
     )
-    left, right = side.alias("l"), side.alias("r")
-    return (
-        left.join(right, F.col("l._u") == F.col("r._u"))
-        .select(
-            F.col("l._i").alias("a"),
-            F.col("l._r").alias("ra"),
-            F.col("r._i").alias("b"),
-            F.col("r._r").alias("rb"),
-        )
-        .filter(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(
-            F.count(F.lit(1)).alias("common_raters"),
-            F.sum(F.col("ra") * F.col("rb")).alias("dot"),
-            F.sum(F.col("ra") * F.col("ra")).alias("saa"),
-            F.sum(F.col("rb") * F.col("rb")).alias("sbb"),
-        )
+    lists = rated.groupBy("_u").agg(F.sort_array(F.collect_list("_x")).alias("_x")).select(
+        F.pmod(F.xxhash64("_u"), F.lit(USER_PARTS)).alias("part"), F.col("_x.i").alias("items"), F.col("_x.r").alias("ratings")
     )
+    blocks = F.array_distinct(F.transform("items", lambda i: F.pmod(i, F.lit(ITEM_BLOCKS))))
+    # The number is given because lists are small beside the pairs they make: merged by size,
+    # they would meet in a few tasks.
+    dealt = lists.withColumn("block", F.explode(blocks)).repartition(ITEM_BLOCKS * USER_PARTS, "block", "part")
+    return dealt.select("block", "items", "ratings").mapInArrow(
+        _pair_sums, "a long, b long, common_raters long, dot double, saa double, sbb double"
+    )
+
+
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over the pairs of a task's lists, some millions of ratings at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch["items"].flatten())
+        if size >= HELD_RATINGS:
+            yield from _sums_of(pa.Table.from_batches(held))
+            held, size = [], 0
+    if held:
+        yield from _sums_of(pa.Table.from_batches(held))
+
+
+def _sums_of(lists: pa.Table) -> Iterator[pa.RecordBatch]:
+    lengths = pc.list_value_length(lists["items"]).to_numpy()
+    items = pc.list_flatten(lists["items"]).to_numpy()
+    ratings = pc.list_flatten(lists["ratings"]).to_numpy()
+    ends = np.repeat(np.cumsum(lengths), lengths)
+    ids, item = np.unique(items, return_inverse=True)
+    # Lists are sorted: an item's pairs are made with what follows it in the list.
+    own = np.flatnonzero(items % ITEM_BLOCKS == np.repeat(lists["block"].to_numpy(), lengths))
+    own = own[np.argsort(item[own], kind="stable")]
+    for at in np.split(own, np.flatnonzero(np.diff(item[own])) + 1):
+        n = ends[at] - at - 1
+        if not n.any():
+            continue
+        after = np.repeat(at + 1 - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        ra, rb, b = np.repeat(ratings[at], n), ratings[after], item[after]
+        others = ids
+        if len(b) < len(ids):
+            found, b = np.unique(b, return_inverse=True)
+            others = ids[found]
+        count = np.bincount(b, minlength=len(others))
+        sums = [np.bincount(b, w, len(others)) for w in (ra * rb, ra * ra, rb * rb)]
+        a = items[at[0]]
+        kept = np.flatnonzero((count > 0) & (others != a))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (np.full(len(kept), a), others[kept], count[kept], *(s[kept] for s in sums))],
+            ["a", "b", "common_raters", "dot", "saa", "sbb"],
+        )
 
 
 def cosine_pairs(stats: DataFrame, min_common: int = 10) -> DataFrame:

@@ -23,3 +23,10 @@ def test_pair_sums_match_brute_force(spark):
     got = similarity.co_rating_stats(spark.createDataFrame(rows, "user_id long, film_id long, rating int")).collect()
     assert len(got) == len(expected)
     assert {(r.a, r.b): [r.common_raters, r.dot, r.saa, r.sbb] for r in got} == expected
+
+
+def test_members_reach_the_shuffle_as_sums(spark):
+    # Made-up ratings: all members rate the same forty films, so there are 780 pairs in all.
+    rated = spark.range(3000).selectExpr("id AS user_id", "explode(sequence(1L, 40L)) AS film_id", "3 AS rating")
+    partial = similarity.partial_pair_sums(rated)
+    assert partial.count() <= 780 * similarity.USER_PARTS

@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from cinestream import storage
 from cinestream.operators.dedup import top_k_per_group
+from cinestream.operators.similarity import co_rating_stats
 from cinestream.plans.ratings import current_ratings
 from cinestream.sources.tables import read_table
 
 CUTOFF = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 NEIGHBOURS = 200
 MIN_TRAINING = 5
+MEMBERS_PER_TASK = 500
 
 
 def split_current(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +42,13 @@ def split_current(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTO
     return cur.filter(F.col("rated_at") < when), cur.filter(F.col("rated_at") >= when)
 
 
+def co_rating_counts(train: DataFrame) -> DataFrame:
+    """``(a, b, c)``: how many members rated both films, in both orders."""
+    sums = co_rating_stats(train.select("user_id", "film_id", F.lit(1).alias("rating")))
+    sums = storage.materialize(sums.select("a", "b", F.col("common_raters").alias("c")), "co_rating_counts")
+    return sums.unionByName(sums.select(F.col("b").alias("a"), F.col("a").alias("b"), "c"))
+
+
 # ---------------------------------------------------------------- recommendations
 
 
@@ -47,16 +56,9 @@ def item_neighbours(train: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Model table ``(film_id, neighbour_id, weight)``: each film's ``k`` closest films by the
     cosine of co-rating counts over members who rated both, times the square root of the
     neighbour's rating count relative to the most rated film."""
-    pairs = train.select("user_id", "film_id")
-    counts = pairs.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = train.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
     top_count = counts.agg(F.max("n").alias("_max"))
-    co = (
-        pairs.withColumnRenamed("film_id", "a")
-        .join(pairs.withColumnRenamed("film_id", "b"), "user_id")
-        .filter(F.col("a") != F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    co = co_rating_counts(train)
     scored = (
         co.join(counts.select(F.col("film_id").alias("a"), F.col("n").alias("na")), "a")
         .join(counts.select(F.col("film_id").alias("b"), F.col("n").alias("nb")), "b")
@@ -85,13 +87,23 @@ def recommend(model: DataFrame, train: DataFrame, catalogue: DataFrame, n: int =
     active = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).filter(
         F.col("_n") >= MIN_TRAINING
     )
+    # Members meet the model in tasks of a bounded number of them, where their scores are summed
+    # without another shuffle.  A member's own films come along as marks and are left out after.
+    lists = (
+        model.join(catalogue.select(F.col("film_id").alias("neighbour_id")), "neighbour_id", "left_semi")
+        .groupBy("film_id")
+        .agg(F.collect_list(F.struct(F.col("neighbour_id").alias("id"), "weight")).alias("near"))
+    )
+    own = F.array(F.struct(F.col("film_id").alias("id"), F.lit(None).cast("double").alias("weight")))
+    tasks = active.count() // MEMBERS_PER_TASK + 1
     scores = (
         seen.join(active.select("user_id"), "user_id", "left_semi")
-        .join(model, "film_id")
-        .groupBy("user_id", F.col("neighbour_id").alias("film_id"))
-        .agg(F.sum("weight").alias("score"))
-        .join(seen, ["user_id", "film_id"], "left_anti")
-        .join(catalogue.select("film_id"), "film_id", "left_semi")
+        .repartition(tasks, "user_id")
+        .join(F.broadcast(lists), "film_id", "left")
+        .select("user_id", F.explode(F.concat(own, F.coalesce("near", F.array()))).alias("x"))
+        .groupBy("user_id", F.col("x.id").alias("film_id"))
+        .agg(F.sum("x.weight").alias("score"), F.max(F.col("x.weight").isNull()).alias("_seen"))
+        .filter(~F.col("_seen"))
     )
     order = [F.col("score").desc(), F.col("film_id").asc()]
     top = top_k_per_group(scores, ["user_id"], order, n).select("user_id", "rank", "film_id", "score")
@@ -247,17 +259,10 @@ def taste_correction(fitted: DataFrame, folds: int = 3):
 
 def film_cosines(train: DataFrame) -> DataFrame:
     """``(a, b, w)``: cosine of co-rating counts for every pair of films rated by a common member."""
-    pairs = train.select("user_id", "film_id")
-    counts = pairs.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
-    co = (
-        pairs.withColumnRenamed("film_id", "a")
-        .join(pairs.withColumnRenamed("film_id", "b"), "user_id")
-        .filter(F.col("a") != F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    counts = train.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        co.join(counts.select(F.col("film_id").alias("a"), F.col("n").alias("na")), "a")
+        co_rating_counts(train)
+        .join(counts.select(F.col("film_id").alias("a"), F.col("n").alias("na")), "a")
         .join(counts.select(F.col("film_id").alias("b"), F.col("n").alias("nb")), "b")
         .select("a", "b", (F.col("c") / F.sqrt(F.col("na") * F.col("nb"))).alias("w"))
     )

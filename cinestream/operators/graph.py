@@ -88,14 +88,14 @@ def connected_components(adj: DataFrame, nodes: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         outward = (
-            both.join(least, "u")
+            both.join(least.hint("merge"), "u")
             .filter(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .distinct()
         )
         links = state.store(outward)
         least = links.groupBy("u").agg(F.min("v").alias("m"))
-        inward = links.join(least, "u").filter(F.col("v") != F.col("m"))
+        inward = links.join(least.hint("merge"), "u").filter(F.col("v") != F.col("m"))
         links = state.store(
             inward.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(least.select("u", F.col("m").alias("v")))
@@ -131,8 +131,9 @@ def core_numbers(adj: DataFrame) -> DataFrame:
         if now == total:
             return cores
         total = now
-        own = cores.select(F.col("id").alias("u"), F.col("core").alias("own"))
-        valued = adj.join(cores.withColumnRenamed("id", "v"), "v").join(own, "u")
+        # Merge joins: a broadcast would send all cores through the driver in every round.
+        own = cores.select(F.col("id").alias("u"), F.col("core").alias("own")).hint("merge")
+        valued = adj.join(cores.withColumnRenamed("id", "v").hint("merge"), "v").join(own, "u")
         counts = valued.groupBy("u", F.least("core", "own").alias("value")).agg(F.count(F.lit(1)).alias("n"))
         at_least = F.sum("n").over(Window.partitionBy("u").orderBy(F.col("value").desc()))
         lower = counts.select("u", F.least("value", at_least).cast("int").alias("core"))
@@ -147,11 +148,12 @@ def core_circles(adj: DataFrame) -> DataFrame:
     What is left are links between merged groups of different cores.  Such a link holds at every
     level up to the smaller core; one search for components over all levels settles them together.
     """
-    adj = storage.materialize(adj.select("u", "v"), "adjacency")
+    names = numbered(adj.select(F.col("u").alias("id")).distinct())
+    adj = storage.materialize(_by_number(adj.select("u", "v"), names, "u", "v"), "adjacency")
     cores = storage.materialize(core_numbers(adj), "core_numbers")
     ends = adj.filter(F.col("u") < F.col("v"))
     for end in ("u", "v"):
-        ends = ends.join(cores.select(F.col("id").alias(end), F.col("core").alias(f"core_{end}")), end)
+        ends = ends.join(cores.select(F.col("id").alias(end), F.col("core").alias(f"core_{end}")).hint("merge"), end)
     ends = storage.materialize(ends, "valued_links")
     level = ends.filter("core_u = core_v").select("u", "v")
     groups = connected_components(level.unionByName(level.select(F.col("v").alias("u"), F.col("u").alias("v"))), cores)
@@ -159,7 +161,7 @@ def core_circles(adj: DataFrame) -> DataFrame:
 
     between = ends.filter("core_u != core_v").select("u", "v", F.least("core_u", "core_v").alias("core"))
     for end in ("u", "v"):
-        between = between.join(groups.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}")), end)
+        between = between.join(groups.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}")).hint("merge"), end)
     between = between.select("core", "group_u", "group_v").distinct()
     levels = cores.select(F.col("core").alias("level")).distinct()
     # The set of levels is small: k nodes at least are needed for a core of k.
@@ -170,7 +172,8 @@ def core_circles(adj: DataFrame) -> DataFrame:
     circles = found.select(
         F.col("id.level").alias("core"), F.col("id.id").alias("group"), F.col("component.id").alias("circle")
     )
-    return groups.join(circles, ["core", "group"], "left").select("id", "core", F.coalesce("circle", "group").alias("circle"))
+    found = groups.join(circles.hint("merge"), ["core", "group"], "left").select("id", "core", F.coalesce("circle", "group").alias("circle"))
+    return _by_id(found, names, "id", "circle").select("id", "core", "circle")
 
 
 def pagerank(

@@ -187,18 +187,20 @@ def pagerank(
 
     With probability ``damping`` the surfer follows a uniformly chosen outgoing link, otherwise
     (and always from a node without links) it jumps to a uniformly chosen node.  Power
-    iteration stops when the L1 change of a round falls below ``tol``.  By default ``tol`` is
-    derived from ``rel_error``: the remaining L1 error is at most ``tol * d / (1 - d)``, which
-    is then below ``rel_error`` times the smallest possible score ``(1 - d) / n``.  Every round
-    shrinks the change at least by the factor ``damping``, so the iteration always ends.
+    iteration stops when the L1 change of a round falls below ``tol``, if that is given.  By
+    default it stops when no score changes by more than ``rel_error`` times ``(1 - d) / n``, the
+    part of each score that comes from jumps alone.  What later rounds would still add is then
+    below ``rel_error`` times the score itself, at every node.  Every round shrinks the change at
+    least by the factor ``damping``, so the iteration always ends.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1, or the scores need not converge")
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("score"))
-    if tol is None:
-        tol = rel_error * (1.0 - damping) ** 2 / (max(damping, 1e-9) * n)
+    names = numbered(nodes)
+    nodes = names.select(F.col("number").alias("id"))
+    edges = storage.materialize(_by_number(edges.select("src", "dst"), names, "src", "dst"), "numbered_links")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
     links = storage.materialize(
         edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w")), "links"
@@ -226,11 +228,11 @@ def pagerank(
                 F.abs(F.lit(jump) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)) - F.col("score")).alias("change"),
             )
         )
-        change, dangling = ranks.agg(
-            F.sum("change"), F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))
+        total, largest, dangling = ranks.agg(
+            F.sum("change"), F.max("change"), F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))
         ).first()
-        if change < tol:
-            return ranks.select("id", "score")
+        if (total < tol) if tol is not None else (largest <= rel_error * (1.0 - damping) / n):
+            return _by_id(ranks, names, "id").select("id", "score")
 
 
 def _group_positions(members: DataFrame, group: str, item: str) -> DataFrame:

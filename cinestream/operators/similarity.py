@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from cinestream.operators.dedup import top_k_per_group
 
-# A task sums the pairs of one block of items over one part of the users.  The number of blocks
-# is prime, so that ids with a common step are still dealt to all of them.
-ITEM_BLOCKS, USER_PARTS = 31, 4
-HELD_RATINGS = 4_000_000
+# A task sums the pairs of one block of items over one part of the users.  A list is sent once per
+# block and a pair leaves once per part, so both are few.  The number of blocks is prime, so that
+# ids with a common step are still dealt to all of them.
+ITEM_BLOCKS, USER_PARTS = 13, 4
+HELD_RATINGS, PAIRS_AT_ONCE = 16_000_000, 1_000_000
 
 
 def shared_genre_pairs(films: DataFrame) -> DataFrame:
@@ -43,29 +44,36 @@ def shared_genre_pairs(films: DataFrame) -> DataFrame:
     )
 
 
-def co_rating_stats(ratings: DataFrame, user: str = "user_id", item: str = "film_id", value: str = "rating") -> DataFrame:
+def co_rating_stats(
+    ratings: DataFrame, user: str = "user_id", item: str = "film_id", value: str | None = "rating"
+) -> DataFrame:
     """For every item pair ``a < b`` rated by a common user: ``common_raters``, ``dot``
-    (sum of ra * rb) and the sums of squares of each side over the common users."""
+    (sum of ra * rb) and the sums of squares of each side over the common users.
+
+    Without a ``value`` column the common users are counted and nothing else is summed.
+    """
     sums = partial_pair_sums(ratings, user, item, value)
-    totals = [F.sum(c).alias(c) for c in ("common_raters", "dot", "saa", "sbb")]
+    totals = [F.sum(c).alias(c) for c in sums.columns[2:]]
     return sums.repartition("a", "b").groupBy("a", "b").agg(*totals)
 
 
-def partial_pair_sums(ratings: DataFrame, user: str = "user_id", item: str = "film_id", value: str = "rating") -> DataFrame:
+def partial_pair_sums(
+    ratings: DataFrame, user: str = "user_id", item: str = "film_id", value: str | None = "rating"
+) -> DataFrame:
     """The columns of :func:`co_rating_stats` with a few rows per pair, which add up to its sums."""
-    rated = ratings.filter(F.col(user).isNotNull() & F.col(item).isNotNull()).select(
-        F.col(user).alias("_u"), F.struct(F.col(item).cast("long").alias("i"), F.col(value).cast("double").alias("r")).alias("_x")
-    )
+    fields = [F.col(item).cast("long").alias("i")] + ([F.col(value).alias("r")] if value else [])
+    rated = ratings.filter(F.col(user).isNotNull() & F.col(item).isNotNull()).select(F.col(user).alias("_u"), F.struct(*fields).alias("_x"))
     lists = rated.groupBy("_u").agg(F.sort_array(F.collect_list("_x")).alias("_x")).select(
-        F.pmod(F.xxhash64("_u"), F.lit(USER_PARTS)).alias("part"), F.col("_x.i").alias("items"), F.col("_x.r").alias("ratings")
+        F.pmod(F.xxhash64("_u"), F.lit(USER_PARTS)).alias("part"),
+        F.col("_x.i").alias("items"),
+        *([F.col("_x.r").alias("ratings")] if value else []),
     )
     blocks = F.array_distinct(F.transform("items", lambda i: F.pmod(i, F.lit(ITEM_BLOCKS))))
     # The number is given because lists are small beside the pairs they make: merged by size,
     # they would meet in a few tasks.
     dealt = lists.withColumn("block", F.explode(blocks)).repartition(ITEM_BLOCKS * USER_PARTS, "block", "part")
-    return dealt.select("block", "items", "ratings").mapInArrow(
-        _pair_sums, "a long, b long, common_raters long, dot double, saa double, sbb double"
-    )
+    sums = "a long, b long, common_raters long" + (", dot double, saa double, sbb double" if value else "")
+    return dealt.drop("part").mapInArrow(_pair_sums, sums)
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,32 +89,46 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _sums_of(pa.Table.from_batches(held))
 
 
+def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of each run, one run after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def cuts(keys: np.ndarray, sizes: np.ndarray, most: int = PAIRS_AT_ONCE) -> np.ndarray:
+    """Where to split sorted ``keys`` so that a part has one key and about ``most`` in size."""
+    return np.flatnonzero((np.diff(keys) != 0) | (np.diff(np.cumsum(sizes) // most) != 0)) + 1
+
+
 def _sums_of(lists: pa.Table) -> Iterator[pa.RecordBatch]:
     lengths = pc.list_value_length(lists["items"]).to_numpy()
-    items = pc.list_flatten(lists["items"]).to_numpy()
-    ratings = pc.list_flatten(lists["ratings"]).to_numpy()
-    ends = np.repeat(np.cumsum(lengths), lengths)
-    ids, item = np.unique(items, return_inverse=True)
+    coded = pa.concat_arrays(pc.list_flatten(lists["items"]).chunks).dictionary_encode()
+    ids, item = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    rated = pc.list_flatten(lists["ratings"]).to_numpy() if "ratings" in lists.column_names else None
     # Lists are sorted: an item's pairs are made with what follows it in the list.
-    own = np.flatnonzero(items % ITEM_BLOCKS == np.repeat(lists["block"].to_numpy(), lengths))
+    block = np.repeat(lists["block"].to_numpy().astype("int16"), lengths)
+    own = np.flatnonzero((ids % ITEM_BLOCKS).astype("int16")[item] == block)
     own = own[np.argsort(item[own], kind="stable")]
-    for at in np.split(own, np.flatnonzero(np.diff(item[own])) + 1):
-        n = ends[at] - at - 1
-        if not n.any():
+    ends = np.cumsum(lengths)
+    n = ends[np.searchsorted(ends, own, side="right")] - own - 1
+    own, n = own[n > 0], n[n > 0]
+    edges = cuts(item[own], n)
+    for at, n in zip(np.split(own, edges), np.split(n, edges), strict=True):
+        if not len(at):
             continue
-        after = np.repeat(at + 1 - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        ra, rb, b = np.repeat(ratings[at], n), ratings[after], item[after]
-        others = ids
+        after = positions(at + 1, n)
+        b, others = item[after], ids
         if len(b) < len(ids):
             found, b = np.unique(b, return_inverse=True)
             others = ids[found]
-        count = np.bincount(b, minlength=len(others))
-        sums = [np.bincount(b, w, len(others)) for w in (ra * rb, ra * ra, rb * rb)]
-        a = items[at[0]]
-        kept = np.flatnonzero((count > 0) & (others != a))
+        sums = [np.bincount(b, minlength=len(others))]
+        if rated is not None:
+            ra, rb = np.repeat(rated[at].astype("float64"), n), rated[after].astype("float64")
+            sums += [np.bincount(b, w, len(others)) for w in (ra * rb, ra * ra, rb * rb)]
+        a = ids[item[at[0]]]
+        kept = np.flatnonzero((sums[0] > 0) & (others != a))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (np.full(len(kept), a), others[kept], count[kept], *(s[kept] for s in sums))],
-            ["a", "b", "common_raters", "dot", "saa", "sbb"],
+            [pa.array(c) for c in (np.full(len(kept), a), others[kept], *(s[kept] for s in sums))],
+            ["a", "b", "common_raters", "dot", "saa", "sbb"][: 2 + len(sums)],
         )
 
 

@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
+
 from cinestream.operators import similarity
 
 
@@ -30,3 +32,18 @@ def test_members_reach_the_shuffle_as_sums(spark):
     rated = spark.range(3000).selectExpr("id AS user_id", "explode(sequence(1L, 40L)) AS film_id", "3 AS rating")
     partial = similarity.partial_pair_sums(rated)
     assert partial.count() <= 780 * similarity.USER_PARTS
+
+
+def _ratings_received(batches):
+    for batch in batches:
+        n = [len(batch["items"].flatten())]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(n), pa.array(n), pa.array(n), *[pa.array([0.0])] * 3], ["a", "b", "common_raters", "dot", "saa", "sbb"]
+        )
+
+
+def test_lists_are_sent_to_few_tasks(spark, monkeypatch):
+    # Made-up ratings: each member rated a hundred films in a row.
+    rated = spark.range(200).selectExpr("id AS user_id", "explode(sequence(id, id + 99)) AS film_id", "3 AS rating")
+    monkeypatch.setattr(similarity, "_pair_sums", _ratings_received)
+    assert similarity.partial_pair_sums(rated).agg({"a": "sum"}).first()[0] <= 15 * 200 * 100

@@ -53,7 +53,7 @@ def _pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film pairs (item < candidate) with at least ten members who currently rate both."""
     return (
-        _pair_stats(spark, data_dir)
+        co_rating_stats(current_ratings(spark, data_dir), value=None)
         .filter(F.col("common_raters") >= 10)
         .select(F.col("a").alias("item_id"), F.col("b").alias("candidate_id"), "common_raters")
     )

@@ -47,3 +47,10 @@ def test_lists_are_sent_to_few_tasks(spark, monkeypatch):
     rated = spark.range(200).selectExpr("id AS user_id", "explode(sequence(id, id + 99)) AS film_id", "3 AS rating")
     monkeypatch.setattr(similarity, "_pair_sums", _ratings_received)
     assert similarity.partial_pair_sums(rated).agg({"a": "sum"}).first()[0] <= 15 * 200 * 100
+
+
+def test_counting_common_raters_needs_no_ratings(spark):
+    # Made-up ratings: film 1 and 2 share members 1 and 2, film 2 and 3 share member 2.
+    rated = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)], "user_id long, film_id long")
+    got = similarity.co_rating_stats(rated, value=None)
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]

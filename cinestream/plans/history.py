@@ -2,68 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestream import storage
 from cinestream.functions.parsing import utc_day
-from cinestream.operators.dedup import latest_by
-from cinestream.plans.ratings import film_ratings, in_scale, latest_order
+from cinestream.plans.ratings import film_ratings, in_scale
 
 
 def rating_steps(history: DataFrame) -> DataFrame:
-    """(user_id, film_id, rated_at, n, total): how each moment changes the current ratings.
+    """Each distinct dated row with (n, total): how it changes the current ratings.
 
     A member's first rating of a film adds one, a later one replaces it, and one off the scale
-    takes it away.  Rows without a time never count.
+    takes it away.  Rows of one moment are in order of preference, the current one last, so
+    their changes add up to that of the moment.  Rows without a time never count.
     """
-    dated = history.filter(F.col("rated_at").isNotNull())
-    moments = latest_by(dated, ["user_id", "film_id", "rated_at"], latest_order())
+    rows = history.select("user_id", "film_id", "rating", "rated_at", "source").filter(F.col("rated_at").isNotNull())
+    # Everything about a member happens where that member's rows are, after this one shuffle.
+    rows = rows.repartition("user_id").distinct()
     rating = F.when(in_scale(F.col("rating")), F.col("rating"))
-    earlier = F.lag(rating).over(Window.partitionBy("user_id", "film_id").orderBy("rated_at"))
-    return moments.select(
-        "user_id",
-        "film_id",
-        "rated_at",
-        (rating.isNotNull().cast("long") - earlier.isNotNull().cast("long")).alias("n"),
-        (F.coalesce(rating, F.lit(0)) - F.coalesce(earlier, F.lit(0))).cast("long").alias("total"),
+    order = [F.col("rated_at").asc(), F.col("rating").asc(), F.col("source").desc()]
+    earlier = F.lag(rating).over(Window.partitionBy("user_id", "film_id").orderBy(*order))
+    return rows.select(
+        "*",
+        (rating.isNotNull().cast("int") - earlier.isNotNull().cast("int")).alias("n"),
+        (F.coalesce(rating, F.lit(0)) - F.coalesce(earlier, F.lit(0))).cast("int").alias("total"),
     )
 
 
-def state_before(steps: DataFrame, key: str, name: str) -> DataFrame:
-    """Per ``key`` and moment, the number and mean of the ratings that were current before it.
-
-    Sums run over days first and then within each day, so the history of a very popular film is
-    spread over as many tasks as it has days.
-    """
-    day = utc_day(F.col("rated_at"))
-    moments = steps.groupBy(key, day.alias("day"), "rated_at").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    days = steps.groupBy(key, day.alias("day")).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    by_day = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(key, "day").orderBy("rated_at").rowsBetween(Window.unboundedPreceding, -1)
-    opening = days.select(key, "day", *[F.coalesce(F.sum(c).over(by_day), F.lit(0)).alias(f"{c}_0") for c in ("n", "total")])
-    running = moments.select(key, "day", "rated_at", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(c) for c in ("n", "total")])
-    n = F.col("n") + F.col("n_0")
-    return running.join(opening, [key, "day"]).select(
-        key,
-        "rated_at",
-        n.alias(f"{name}_n"),
-        F.when(n > 0, (F.col("total") + F.col("total_0")) / n).alias(f"{name}_mean"),
-    )
+def sums_before(*group: str) -> list[Column]:
+    """The sums of ``n`` and ``total`` over the rows of the group with an earlier moment."""
+    earlier = Window.partitionBy(*group).orderBy(F.unix_micros("rated_at")).rangeBetween(Window.unboundedPreceding, -1)
+    return [F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("n", "total")]
 
 
 def history_features(history: DataFrame) -> DataFrame:
     """Each distinct dated rating on the scale with its film's and its member's state just before.
 
-    Ratings of the same moment do not see each other, and later ratings never change a row.
+    Ratings of the same moment do not see each other, and later ratings never change a row.  A
+    film's sums run over days first and then within each day, so the history of a very popular
+    film is spread over as many tasks as it has days.
     """
-    steps = storage.materialize(rating_steps(history), "rating_steps")
-    rows = history.select("user_id", "film_id", "rating", "rated_at", "source").distinct()
-    rows = rows.filter(in_scale(F.col("rating")) & F.col("rated_at").isNotNull())
-    return (
-        rows.join(state_before(steps, "film_id", "film"), ["film_id", "rated_at"])
-        .join(state_before(steps, "user_id", "user"), ["user_id", "rated_at"])
-        .select("user_id", "film_id", "rating", "rated_at", "source", "film_n", "film_mean", "user_n", "user_mean")
+    user_n, user_total = sums_before("user_id")
+    steps = rating_steps(history).select("*", user_n.alias("user_n"), user_total.alias("user_total"))
+    steps = storage.materialize(steps.filter(F.col("user_id").isNotNull() & F.col("film_id").isNotNull()), "rating_steps")
+    steps = steps.withColumn("day", utc_day(F.col("rated_at")))
+    days = steps.groupBy("film_id", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    by_day = Window.partitionBy("film_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select("film_id", "day", *[F.coalesce(F.sum(c).over(by_day), F.lit(0)).alias(f"{c}_0") for c in ("n", "total")])
+    film_n, film_total = sums_before("film_id", "day")
+    running = steps.select("*", film_n.alias("film_n"), film_total.alias("film_total")).filter(in_scale(F.col("rating")))
+    film_n, film_total = F.col("film_n") + F.col("n_0"), F.col("film_total") + F.col("total_0")
+    return running.join(opening, ["film_id", "day"]).select(
+        "user_id",
+        "film_id",
+        "rating",
+        "rated_at",
+        "source",
+        film_n.alias("film_n"),
+        F.when(film_n > 0, film_total / film_n).alias("film_mean"),
+        "user_n",
+        F.when(F.col("user_n") > 0, F.col("user_total") / F.col("user_n")).alias("user_mean"),
     )
 
 

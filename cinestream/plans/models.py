@@ -18,14 +18,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestream import storage
 from cinestream.operators.dedup import top_k_per_group
-from cinestream.operators.similarity import co_rating_stats
+from cinestream.operators.similarity import co_rating_stats, cuts, positions
 from cinestream.plans.ratings import current_ratings
 from cinestream.sources.tables import read_table
 
@@ -33,6 +36,7 @@ CUTOFF = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 NEIGHBOURS = 200
 MIN_TRAINING = 5
 MEMBERS_PER_TASK = 500
+FILM_BLOCKS, MEMBERS_PER_PART = 31, 500_000
 
 
 def split_current(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> tuple[DataFrame, DataFrame]:
@@ -44,7 +48,7 @@ def split_current(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTO
 
 def co_rating_counts(train: DataFrame) -> DataFrame:
     """``(a, b, c)``: how many members rated both films, in both orders."""
-    sums = co_rating_stats(train.select("user_id", "film_id", F.lit(1).alias("rating")))
+    sums = co_rating_stats(train, value=None)
     sums = storage.materialize(sums.select("a", "b", F.col("common_raters").alias("c")), "co_rating_counts")
     return sums.unionByName(sums.select(F.col("b").alias("a"), F.col("a").alias("b"), "c"))
 
@@ -270,21 +274,71 @@ def film_cosines(train: DataFrame) -> DataFrame:
 
 def neighbour_residual(targets: DataFrame, residuals: DataFrame, cosines: DataFrame) -> DataFrame:
     """Per target (member, film): the member's residuals on other films, weighted by their
-    cosine with the target film and shrunk by one unit of weight."""
-    mine = residuals.select("user_id", F.col("film_id").alias("a"), F.col("r"))
-    return (
-        targets.select("user_id", F.col("film_id").alias("b"))
-        .join(mine, "user_id")
-        .filter(F.col("a") != F.col("b"))
-        .join(cosines, ["a", "b"])
-        .groupBy("user_id", F.col("b").alias("film_id"))
-        .agg((F.sum(F.col("w") * F.col("r")) / (F.sum("w") + F.lit(1.0))).alias("knn"))
+    cosine with the target film and shrunk by one unit of weight.
+
+    A member's residuals travel as one list to each block of films with a target of that member,
+    and meet the cosines of the block there, so no row is made per target and rated film.
+    """
+    def block(film: str) -> Column:
+        return F.pmod(F.col(film).cast("long"), F.lit(FILM_BLOCKS)).alias("block")
+
+    asked = targets.groupBy("user_id", block("film_id")).agg(
+        F.collect_list(F.col("film_id").cast("long")).alias("asked")
+    )
+    rated = residuals.groupBy("user_id").agg(F.collect_list(F.struct(F.col("film_id").cast("long").alias("film"), "r")).alias("_x"))
+    parts = targets.agg(F.count_distinct("user_id")).first()[0] // MEMBERS_PER_PART + 1
+    lists = asked.join(rated, "user_id").select(
+        "block",
+        F.pmod(F.xxhash64("user_id"), F.lit(parts)).alias("part"),
+        F.col("user_id").cast("long").alias("user_id"),
+        "asked",
+        F.col("_x.film").alias("films"),
+        F.col("_x.r").alias("residuals"),
+    )
+    near = cosines.groupBy("b").agg(F.collect_list(F.struct(F.col("a").cast("long").alias("a"), "w")).alias("_x")).select(
+        block("b"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
+        F.col("b").cast("long").alias("b"),
+        F.col("_x.a").alias("films"),
+        F.col("_x.w").alias("weights"),
     )
+    sides = [side.groupBy("block", "part") for side in (lists, near)]
+    return sides[0].cogroup(sides[1]).applyInArrow(_weighted_residuals, "user_id long, film_id long, knn double")
+
+
+def _weighted_residuals(lists: pa.Table, near: pa.Table) -> pa.Table:
+    """The weighted residuals of one block of films for one part of the members."""
+    found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
+    if len(lists) and len(near):
+        lengths = pc.list_value_length(lists["films"]).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        ids, film = np.unique(pc.list_flatten(lists["films"]).to_numpy(), return_inverse=True)
+        residuals, users = pc.list_flatten(lists["residuals"]).to_numpy(), lists["user_id"].to_numpy()
+        asked = pc.list_flatten(lists["asked"]).to_numpy()
+        row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists["asked"]).to_numpy())
+        order = np.argsort(asked, kind="stable")
+        asked, row = asked[order], row[order]
+        place = {b: i for i, b in enumerate(near["b"].to_pylist())}
+        for part in np.split(np.arange(len(row)), cuts(asked, lengths[row])):
+            target, at = int(asked[part[0]]), row[part]
+            if target not in place:
+                continue
+            others, weights = (near[c][place[target]].values.to_numpy() for c in ("films", "weights"))
+            weight = np.zeros(len(ids))
+            known = np.isin(others, ids)
+            weight[np.searchsorted(ids, others[known])] = weights[known]
+            places, of = positions(starts[at], lengths[at]), np.repeat(np.arange(len(at)), lengths[at])
+            w = weight[film[places]]
+            total = np.bincount(of, w, len(at))
+            knn = np.bincount(of, w * residuals[places], len(at)) / (total + 1.0)
+            found.append((users[at[total > 0]], np.full((total > 0).sum(), target), knn[total > 0]))
+    return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], ["user_id", "film_id", "knn"])
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings for test pairs whose member and film both appear in training."""
     train, test = split_current(spark, data_dir)
+    train = storage.materialize(train, "training_ratings")
     mu, film, user = baseline_biases(train)
     fitted = with_baseline(train, mu, film, user).withColumn("resid", F.col("rating") - F.col("base"))
     fitted = storage.materialize(fitted.select("user_id", "film_id", "rating", "base", "resid"), "fitted_ratings")
@@ -294,7 +348,7 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         return iso.transform(_standardize(_preference(taste, rows), stats))
 
     second = adjusted(fitted).select("user_id", "film_id", (F.col("resid") - F.col("adj")).alias("r"))
-    scored = adjusted(with_baseline(test, mu, film, user))
+    scored = storage.materialize(adjusted(with_baseline(test, mu, film, user)), "scored_ratings")
     knn = neighbour_residual(scored, second, film_cosines(train))
     predicted = F.col("base") + F.col("adj") + F.lit(0.5) * F.coalesce(F.col("knn"), F.lit(0.0))
     return scored.join(knn, ["user_id", "film_id"], "left").select(

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from cinestream import storage
 from cinestream.plans.shelves import association_rules
 
 
@@ -35,3 +36,21 @@ def test_rules_match_counting_every_set(spark):
 
 def test_no_likes(spark):
     assert association_rules(spark.createDataFrame([], "user_id long, film_id long")).collect() == []
+
+
+def test_members_who_agree_are_counted_together(spark, monkeypatch):
+    stored = []
+
+    def materialize(df, name="stage"):
+        stored.append((name, kept := keep(df, name)))
+        return kept
+
+    keep = storage.materialize
+    monkeypatch.setattr(storage, "materialize", materialize)
+    # Made-up members: all like films 1 to 6 but one, and one film of their own.
+    likes = spark.range(600).selectExpr("id AS user_id", "explode(array(1, 2, 3, 4, 5, 6, 100 + id)) AS film_id")
+    got = association_rules(likes.filter("film_id != 1 + user_id % 6")).collect()
+    counts = {tuple(sorted([*r.antecedent, r.consequent])): r.n_members for r in got}
+    assert counts == {films: 600 - 100 * len(films) for k in range(2, 6) for films in combinations(range(1, 7), k)}
+    rounds = [df.count() for name, df in stored if name == "open_sets"]
+    assert rounds[0] == 600 and len(rounds) > 2 and max(rounds[1:]) <= 2**6
